@@ -13,6 +13,7 @@ again on the same folder, resumes after the last finished pass.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -164,7 +165,8 @@ class PassRunner:
         if params is not None:
             digest += "-" + cell_fingerprint(params, [*self.keys, *PASS_COLUMNS, "passes"])
         else:
-            digest += "-" + str(abs(hash((self.grids.bounds, self.grids.rule, self.grids.passes))))
+            literal = repr((self.grids.bounds, self.grids.rule, self.grids.passes)).encode()
+            digest += "-" + hashlib.sha256(literal).hexdigest()[:16]
         fs, marker_dir = _hadoop_path(self.spark, f"{self.root}/inputs")
         marker = marker_dir.suffix(f"/{digest}")
         if fs.exists(marker_dir):
@@ -241,7 +243,7 @@ class PassRunner:
         """(keys, pass_no) for every grid and every pass 1..its passes."""
         if self.grids.keys:
             return self.grids.param_table(["passes"]).select(
-                *self.keys, F.explode(F.sequence(F.lit(1), F.col("passes"))).alias("pass_no")
+                *self.keys, F.explode(F.when(F.col("passes") >= 1, F.sequence(F.lit(1), F.col("passes")))).alias("pass_no")
             ).where(F.col("pass_no") >= 1)
         return self.spark.range(1, self.max_passes + 1).select(F.col("id").cast("int").alias("pass_no"))
 
