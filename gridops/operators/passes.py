@@ -133,23 +133,31 @@ def cell_fingerprint(cells: DataFrame, columns: Sequence[str]) -> str:
 
 
 class PassRunner:
-    """Runs the passes of many grids and keeps every finished pass in ``root``.
+    """Runs the passes of many grids and keeps every finished pass in a folder.
 
     Pass ``p`` holds the cells, after ``p`` passes, of every grid whose pass
     count is at least ``p``; pass 0 holds the clipped starting cells. Rows are
     (keys, r, c, passes, pass_no). Each pass is one Spark write into its own
     attempt folder; a pass counts as finished once a write committed. Running
-    again on the same ``root`` skips finished passes, so a stopped run resumes
-    from the last one. The folder records a digest of its inputs and refuses
-    to resume with different ones. Nothing is ever deleted.
+    again on the same folder skips finished passes, so a stopped run resumes
+    from the last one. Nothing is ever deleted.
+
+    The folder is ``root`` when given; it records a digest of its inputs (the
+    starting cells and every grid's bounds, rule and pass count) and refuses
+    to resume with other inputs. Without ``root`` the folder is named after
+    that digest under ``base``, so runs over the same inputs share their
+    finished passes and runs over other inputs never meet.
     """
 
-    def __init__(self, cells: DataFrame, grids: Grids, root: str):
+    def __init__(self, cells: DataFrame, grids: Grids, root: str | None = None, base: str | None = None):
         if not grids.has_rule:
             raise ValueError("passes need a rule")
+        if root is None and base is None:
+            raise ValueError("give a folder (root) or a parent folder (base)")
         self.spark = cells.sparkSession
         self.grids = grids
-        self.root = root.rstrip("/")
+        self.root = root.rstrip("/") if root else None
+        self.base = base.rstrip("/") if base else None
         self.keys = list(grids.keys)
         self.cells = cells.select(*self.keys, "r", "c")
         self.max_passes = grids.max_passes()
@@ -159,14 +167,17 @@ class PassRunner:
     def _pass_folder(self, p: int) -> str:
         return f"{self.root}/pass-{p:05d}"
 
-    def _check_inputs(self) -> None:
-        params = self.grids.param_table([*PASS_COLUMNS, "passes"]) if self.grids.keys else None
-        digest = cell_fingerprint(self.cells, [*self.keys, "r", "c"])
-        if params is not None:
-            digest += "-" + cell_fingerprint(params, [*self.keys, *PASS_COLUMNS, "passes"])
-        else:
-            literal = repr((self.grids.bounds, self.grids.rule, self.grids.passes)).encode()
-            digest += "-" + hashlib.sha256(literal).hexdigest()[:16]
+    def _digest(self, cells: DataFrame) -> str:
+        digest = cell_fingerprint(cells, [*self.keys, "r", "c"])
+        if self.grids.keys:
+            params = self.grids.param_table([*PASS_COLUMNS, "passes"])
+            return digest + "-" + cell_fingerprint(params, [*self.keys, *PASS_COLUMNS, "passes"])
+        literal = repr((self.grids.bounds, self.grids.rule, self.grids.passes)).encode()
+        return digest + "-" + hashlib.sha256(literal).hexdigest()[:16]
+
+    def _claim(self, digest: str) -> None:
+        if self.root is None:
+            self.root = f"{self.base}/inputs-{hashlib.sha256(digest.encode()).hexdigest()[:24]}"
         fs, marker_dir = _hadoop_path(self.spark, f"{self.root}/inputs")
         marker = marker_dir.suffix(f"/{digest}")
         if fs.exists(marker_dir):
@@ -190,19 +201,38 @@ class PassRunner:
         self._paths[p] = path
         return path
 
+    def _stored_grids(self) -> Grids:
+        """The grid parameters, written once per run so passes read a small file."""
+        if not self.grids.keys:
+            return self.grids
+        folder = f"{self.root}/grids"
+        path = _committed_attempt(self.spark, folder)
+        if path is None:
+            path = f"{folder}/attempt-{uuid.uuid4().hex[:12]}"
+            self.grids.param_table([*PASS_COLUMNS, "passes"]).write.parquet(path)
+        return Grids.keyed(self.spark.read.parquet(path), self.keys)
+
     # -- running --------------------------------------------------------
-    def run(self) -> PassRunner:
-        """Compute every pass not yet finished."""
-        self._check_inputs()
+    def run(self, upto: int | None = None) -> PassRunner:
+        """Compute every pass not yet finished, or only those up to ``upto``."""
         keys = self.keys
-        if self.committed(0) is None:
-            start = self.grids.attach(self.grids.clip(self.cells), ["passes"])
-            self._write(0, start.select(*keys, "r", "c", "passes", F.lit(0).cast("int").alias("pass_no")))
-        for p in range(1, self.max_passes + 1):
+        start = self.grids.attach(self.grids.clip(self.cells), ["passes"]).select(
+            *keys, "r", "c", "passes", F.lit(0).cast("int").alias("pass_no")
+        )
+        start = start.persist()
+        try:
+            self._claim(self._digest(start))
+            if self.committed(0) is None:
+                self._write(0, start)
+        finally:
+            start.unpersist()
+        grids = self._stored_grids()
+        last = self.max_passes if upto is None else min(upto, self.max_passes)
+        for p in range(1, last + 1):
             if self.committed(p) is not None:
                 continue
             previous = self.read(p - 1).where(F.col("passes") >= p)
-            nxt = density_pass(previous, self.grids, carry=["passes"])
+            nxt = density_pass(previous, grids, carry=["passes"])
             self._write(p, nxt.select(*keys, "r", "c", "passes", F.lit(p).cast("int").alias("pass_no")))
         return self
 

@@ -8,6 +8,8 @@ them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,17 +18,27 @@ from gridops.operators import PassRunner, reconcile, sorted_cells, state_histogr
 from gridops.operators.passes import density_pass
 from gridops.plans.inputs import BOARD_CTE, KEYS, BoardInputs, board_inputs
 from gridops.plans.output import write_table
-from gridops.session import new_run_dir
+from gridops.session import new_run_dir, workspace
 
 CYCLE_PASSES = 50
+# Settled boards are looked for after every this many passes.
+CYCLE_CHECK_EVERY = 5
 # The rule table is a small parameter table; the sweep inlines its valid rows
 # as literals and refuses a table larger than this.
 MAX_SWEEP_RULES = 1000
 
 
-def run_evolution(inputs: BoardInputs, run_dir: str) -> PassRunner:
-    """Run (or resume) every valid board's own rule for its own pass count."""
-    return PassRunner(inputs.cells(), inputs.grids, f"{run_dir}/passes").run()
+def run_evolution(inputs: BoardInputs, run_dir: str | None = None) -> PassRunner:
+    """Run (or resume) every valid board's own rule for its own pass count.
+
+    With ``run_dir`` the passes are kept in ``run_dir/passes``. Without it
+    they are kept in a folder named after a digest of the inputs, so the
+    main job and its reports share the finished passes of identical inputs.
+    """
+    if run_dir:
+        return PassRunner(inputs.cells(), inputs.grids, root=f"{run_dir}/passes").run()
+    base = f"{workspace(inputs.spark)}/gridops/board_evolve_passes"
+    return PassRunner(inputs.cells(), inputs.grids, base=base).run()
 
 
 def evolve_boards(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -35,28 +47,26 @@ def evolve_boards(spark: SparkSession, data_dir: str, run_dir: str | None = None
     Passing the ``run_dir`` of a stopped run resumes it after its last
     finished pass; by default a new run folder is used.
     """
-    run_dir = run_dir or new_run_dir(spark, "board_evolve")
     runner = run_evolution(board_inputs(spark, data_dir), run_dir)
-    return write_table(runner.final_cells(), f"{run_dir}/final_cells", partition_by=KEYS, range_by=[*KEYS, "r"])
+    out = run_dir or new_run_dir(spark, "board_evolve")
+    return write_table(runner.final_cells(), f"{out}/final_cells")
 
 
 def evolve_profile(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Write and return active cells per board after each of its passes."""
-    run_dir = run_dir or new_run_dir(spark, "board_evolve")
     runner = run_evolution(board_inputs(spark, data_dir), run_dir)
-    return write_table(runner.profile(), f"{run_dir}/profile")
+    out = run_dir or new_run_dir(spark, "board_evolve")
+    return write_table(runner.profile(), f"{out}/profile")
 
 
 def evolve_sorted(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The final cells of every board in board, then row-major order."""
-    run_dir = run_dir or new_run_dir(spark, "board_evolve")
     runner = run_evolution(board_inputs(spark, data_dir), run_dir)
     return sorted_cells(runner.final_cells(), KEYS)
 
 
 def evolve_changes(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Per board and pass: cells born, cells died, cells active."""
-    run_dir = run_dir or new_run_dir(spark, "board_evolve")
     return run_evolution(board_inputs(spark, data_dir), run_dir).changes()
 
 
@@ -79,11 +89,11 @@ def boards_with_targets(inputs: BoardInputs) -> DataFrame:
 
 def check_targets(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Write and return the comparison of each board's final cells with its target mask."""
-    run_dir = run_dir or new_run_dir(spark, "board_evolve")
     inputs = board_inputs(spark, data_dir)
     final = run_evolution(inputs, run_dir).final_cells()
     checked = reconcile(final, target_cells(inputs), KEYS, spine=boards_with_targets(inputs))
-    return write_table(checked, f"{run_dir}/target_check")
+    out = run_dir or new_run_dir(spark, "board_evolve")
+    return write_table(checked, f"{out}/target_check")
 
 
 def rule_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,64 +129,75 @@ def rule_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _fingerprints(cells: DataFrame, boards: DataFrame, pass_no: int) -> DataFrame:
-    """(board_id, pass_no, n, h1, h2): an order-free digest of each board's cell set.
+def _digests(stored: DataFrame, spine: DataFrame) -> DataFrame:
+    """(board_id, pass_no, n, h1, h2): an order-free digest of each board's cell set per pass.
 
-    Boards without cells get (0, 0, 0). Two independent 64-bit hashes are
-    xor-folded over the set, so equal digests mean equal sets except with
-    negligible probability.
+    ``spine`` lists the (board_id, pass_no) to report; a board without cells
+    in a pass gets (0, 0, 0). Two independent 64-bit hashes are xor-folded
+    over the set, so equal digests mean equal sets except with negligible
+    probability.
     """
-    digest = cells.groupBy(*KEYS).agg(
+    digest = stored.groupBy(*KEYS, "pass_no").agg(
         F.count(F.lit(1)).alias("n"),
         F.bit_xor(F.xxhash64("r", "c")).alias("h1"),
         F.bit_xor(F.xxhash64(F.lit("cycle"), "c", "r")).alias("h2"),
     )
-    return boards.join(digest, KEYS, "left").select(
-        *KEYS,
-        F.lit(pass_no).cast("int").alias("pass_no"),
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n", "h1", "h2")],
+    return spine.join(digest, [*KEYS, "pass_no"], "left").select(
+        *KEYS, "pass_no", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n", "h1", "h2")]
     )
 
 
-def cycle_detect(spark: SparkSession, data_dir: str, passes: int = CYCLE_PASSES, run_dir: str | None = None) -> DataFrame:
+def cycle_detect(
+    spark: SparkSession,
+    data_dir: str,
+    passes: int = CYCLE_PASSES,
+    run_dir: str | None = None,
+    check_every: int = CYCLE_CHECK_EVERY,
+) -> DataFrame:
     """When each board first repeats an earlier state, within ``passes`` passes.
 
-    Each pass is written to the run folder together with a digest of every
-    still-running board's cell set. A board whose new digest equals one of
-    its earlier digests has settled: it records (first_repeat, period, active)
-    and drops out of later passes, so the work shrinks as boards settle.
+    Every pass is one write of the still-running boards' cells to the run
+    folder. Every ``check_every`` passes, the new passes are digested per
+    board in one scan; a board whose digest equals one of its earlier digests
+    has settled, records (first_repeat, period, active) and drops out of the
+    later passes, so the work shrinks as boards settle. The run stops early
+    once every board has settled.
     """
     run_dir = run_dir or new_run_dir(spark, "board_cycles")
     inputs = board_inputs(spark, data_dir)
     grids = inputs.grids
-    boards = grids.key_table()
-    state = write_table(inputs.cells(), f"{run_dir}/pass-00000")
-    digests = [write_table(_fingerprints(state, boards, 0), f"{run_dir}/digest-00000")]
+    running = write_table(grids.key_table(), f"{run_dir}/running-00000")
+    state = write_table(inputs.cells().withColumn("pass_no", F.lit(0)), f"{run_dir}/pass-00000")
+    pass_paths = [f"{run_dir}/pass-00000"]
+    digests: list[DataFrame] = []
     settled: list[DataFrame] = []
-    running = boards
+    checked_upto = -1
     for p in range(1, passes + 1):
-        state = write_table(density_pass(state, grids), f"{run_dir}/pass-{p:05d}")
-        current = write_table(_fingerprints(state, running, p), f"{run_dir}/digest-{p:05d}")
-        earlier = digests[0]
-        for d in digests[1:]:
-            earlier = earlier.unionByName(d)
-        repeats = (
-            current.alias("now")
-            .join(earlier.alias("then"), [*KEYS, "n", "h1", "h2"], "inner")
-            .groupBy(*KEYS)
-            .agg(F.max(F.col("then.pass_no")).alias("q"), F.first(F.col("now.n")).alias("n"))
-            .select(
-                *KEYS,
-                F.lit(p).cast("int").alias("first_repeat"),
-                (F.lit(p) - F.col("q")).cast("int").alias("period"),
-                F.col("n").cast("bigint").alias("active"),
-            )
+        nxt = density_pass(state, grids).withColumn("pass_no", F.lit(p))
+        state = write_table(nxt, f"{run_dir}/pass-{p:05d}")
+        pass_paths.append(f"{run_dir}/pass-{p:05d}")
+        if p % check_every and p < passes:
+            continue
+        block = spark.read.schema(state.schema).parquet(*pass_paths[checked_upto + 1 :])
+        spine = running.select(*KEYS, F.explode(F.sequence(F.lit(checked_upto + 1), F.lit(p))).alias("pass_no"))
+        digests.append(write_table(_digests(block, spine), f"{run_dir}/digest-{p:05d}"))
+        checked_upto = p
+        every = reduce(DataFrame.unionByName, digests)
+        later, earlier = every.alias("later"), every.alias("earlier")
+        matches = later.join(earlier, [*KEYS, "n", "h1", "h2"], "inner").where(
+            F.col("earlier.pass_no") < F.col("later.pass_no")
+        )
+        first = matches.groupBy(*KEYS).agg(
+            F.min(F.struct(F.col("later.pass_no").alias("p"), F.col("earlier.pass_no").alias("q"), F.col("n"))).alias("m")
+        )
+        newly = first.join(running, KEYS, "left_semi").select(
+            *KEYS,
+            F.col("m.p").cast("int").alias("first_repeat"),
+            (F.col("m.p") - F.col("m.q")).cast("int").alias("period"),
+            F.col("m.n").cast("bigint").alias("active"),
         )
-        newly = write_table(repeats, f"{run_dir}/settled-{p:05d}")
-        settled.append(newly)
-        digests.append(current)
-        running = running.join(newly.select(*KEYS), KEYS, "left_anti")
-        running = write_table(running, f"{run_dir}/running-{p:05d}")
+        settled.append(write_table(newly, f"{run_dir}/settled-{p:05d}"))
+        running = write_table(running.join(settled[-1], KEYS, "left_anti"), f"{run_dir}/running-{p:05d}")
         if running.isEmpty():
             break
         state = state.join(running, KEYS, "left_semi")
@@ -187,10 +208,7 @@ def cycle_detect(spark: SparkSession, data_dir: str, passes: int = CYCLE_PASSES,
         F.lit(None).cast("int").alias("period"),
         F.coalesce("n", F.lit(0)).cast("bigint").alias("active"),
     )
-    result = unsettled
-    for part in settled:
-        result = result.unionByName(part)
-    return result
+    return reduce(DataFrame.unionByName, settled, unsettled)
 
 
 # ----------------------------------------------------------------------

@@ -10,7 +10,6 @@ from gridops.functions.patterns import occupancy_string
 from gridops.operators import cells_in_windows, neighbour_pairs, window_extents, window_rows
 from gridops.plans.evolve import run_evolution
 from gridops.plans.inputs import BOARD_CTE, KEYS, board_inputs
-from gridops.session import new_run_dir
 
 ID = "window_id"
 
@@ -73,7 +72,6 @@ def window_profile(spark: SparkSession, data_dir: str, run_dir: str | None = Non
     neighbours); only the count is cut to the window. The stored passes are
     read in one scan and band-joined to the window rows.
     """
-    run_dir = run_dir or new_run_dir(spark, "board_evolve")
     inputs = board_inputs(spark, data_dir)
     runner = run_evolution(inputs, run_dir)
     extents = _extents(inputs)

@@ -64,7 +64,9 @@ def start_cell_table(
 
     Boards and rules are read from ``data_dir``; marks from the files of
     ``marks_folder``. The file sink and the checkpoint together write every
-    batch exactly once, so a restart neither loses nor repeats a cell.
+    batch exactly once, so a restart neither loses nor repeats a cell. The
+    sink is not partitioned by board: a micro-batch touches many boards, and
+    per-board folders would collect one tiny file per board and batch.
     """
     _use_disk_state(spark)
     inputs = board_inputs(spark, data_dir)
@@ -73,7 +75,6 @@ def start_cell_table(
         stream_cells(marks, inputs)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_path)
-        .partitionBy(*KEYS)
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
