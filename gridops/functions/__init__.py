@@ -1,7 +1,7 @@
 """Column expressions: bounds, rules, neighbourhood offsets, slots, strings."""
 
 from gridops.functions.bounds import BIGINT_MAX, BIGINT_MIN, BOUND_COLUMNS, Bounds, area_of, bounds_problem, inside, inside_bounds
-from gridops.functions.patterns import occupancy_string
+from gridops.functions.patterns import gap_segment, inactive_run
 from gridops.functions.rules import (
     DESPECKLE,
     LABELS,
@@ -36,7 +36,8 @@ __all__ = [
     "inside_bounds",
     "neighbour_offsets",
     "next_state",
-    "occupancy_string",
+    "gap_segment",
+    "inactive_run",
     "rule_problem",
     "six_hour_slot",
     "stays_active",

@@ -50,6 +50,14 @@ class Bounds:
     def area(self) -> int:
         return max(self.height, 0) * max(self.width, 0)
 
+    def intersect(self, other: Bounds) -> Bounds:
+        """The cells in both rectangles; an empty range when they do not meet."""
+        r_min, r_max = max(self.r_min, other.r_min), min(self.r_max, other.r_max)
+        c_min, c_max = max(self.c_min, other.c_min), min(self.c_max, other.c_max)
+        if r_max < r_min or c_max < c_min:
+            return Bounds(r_min, r_min - 1, c_min, c_min - 1)
+        return Bounds(r_min, r_max, c_min, c_max)
+
     def columns(self) -> dict[str, Column]:
         """The four bounds as literal bigint columns."""
         return {name: F.lit(getattr(self, name)).cast("bigint") for name in BOUND_COLUMNS}

@@ -9,19 +9,16 @@ ACTIVE_CHAR = "X"
 INACTIVE_CHAR = "."
 
 
-def occupancy_string(active_columns: Column, first: Column, last: Column) -> Column:
-    """String over columns ``first..last``: 'X' where the column is in the array.
+def gap_segment(c: Column, previous: Column, first: Column) -> Column:
+    """The text from just after the previous active column through column ``c``.
 
-    ``active_columns`` is an array of the active column numbers of one row (or
-    null for a row without any). The array becomes a map so that each of the
-    row's positions is an O(1) lookup, which keeps a row of width W at O(W).
-    An empty range (``last < first``) gives an empty string.
+    Dots for the inactive columns in between, then 'X'. ``previous`` is null
+    for the first active column of a row, which then starts at ``first``.
     """
-    cols = F.coalesce(active_columns, F.array().cast("array<bigint>"))
-    lookup = F.map_from_arrays(cols, F.transform(cols, lambda _: F.lit(True)))
-    positions = F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
-    chars = F.transform(
-        positions,
-        lambda col: F.when(F.map_contains_key(lookup, col), F.lit(ACTIVE_CHAR)).otherwise(F.lit(INACTIVE_CHAR)),
-    )
-    return F.array_join(chars, "")
+    start = F.coalesce(previous, first - 1)
+    return F.concat(F.repeat(F.lit(INACTIVE_CHAR), (c - start - 1).cast("int")), F.lit(ACTIVE_CHAR))
+
+
+def inactive_run(length: Column) -> Column:
+    """``length`` inactive characters (none when length <= 0)."""
+    return F.repeat(F.lit(INACTIVE_CHAR), F.greatest(length, F.lit(0)).cast("int"))

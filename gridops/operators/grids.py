@@ -57,7 +57,7 @@ class Grids:
 
         Optional columns keep_lo..fill_hi give each grid its rule and
         ``passes`` its pass count. The frame's keys must be unique and its
-        bounds valid; see ``gridops.plans.validate`` for a checked source.
+        bounds valid; ``gridops.plans.inputs.board_inputs`` builds a checked one.
         """
         keys = tuple(keys)
         if not keys:
@@ -130,7 +130,13 @@ class Grids:
         """One row per grid with its keys and the parameter columns ``wanted``."""
         if self.frame is None:
             raise ValueError("a single grid has no parameter table")
-        return self.attach(self.key_table(), wanted)
+        literals = self._literal_columns(wanted)
+        from_frame = [c for c in wanted if c not in literals]
+        absent = [c for c in from_frame if c not in self._param_columns]
+        if absent:
+            raise ValueError(f"grid table lacks columns {absent}")
+        table = self.frame.select(*self.keys, *from_frame)
+        return table.withColumns(literals).select(*self.keys, *wanted) if literals else table
 
     def max_passes(self) -> int:
         """Largest pass count over the grids (a scalar aggregate)."""

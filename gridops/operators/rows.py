@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridops.functions.patterns import occupancy_string
+from gridops.functions.patterns import gap_segment, inactive_run
 from gridops.operators.grids import Grids
 
 
@@ -26,19 +26,46 @@ def grid_rows(grids: Grids) -> DataFrame:
     )
 
 
+def occupied_row_strings(cells: DataFrame, row_keys: Sequence[str], first: str, last: str) -> DataFrame:
+    """(row_keys, pattern) for rows with cells: 'X' at active columns, '.' elsewhere.
+
+    ``cells`` carries the row keys, ``c`` and the row's first and last
+    column. Sparse: each cell contributes the dots since the previous active
+    column (a ``lag`` over the row) plus its 'X'; the segments are joined in
+    column order and the row is padded up to ``last``. The window and the
+    grouping share one partitioning by row, so this is one shuffle.
+    """
+    keys = list(row_keys)
+    by_row = Window.partitionBy(*keys).orderBy("c")
+    segments = cells.select(
+        *keys, "c", first, last, gap_segment(F.col("c"), F.lag("c").over(by_row), F.col(first)).alias("segment")
+    )
+    rows = segments.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("c", "segment"))).alias("parts"),
+        F.max("c").alias("last_active"),
+        F.first(last).alias("row_last"),
+    )
+    body = F.array_join(F.col("parts").getField("segment"), "")
+    return rows.select(*keys, F.concat(body, inactive_run(F.col("row_last") - F.col("last_active"))).alias("pattern"))
+
+
 def row_strings(cells: DataFrame, grids: Grids) -> DataFrame:
     """(keys, r, pattern): each grid row as a string, 'X' active and '.' not.
 
     The i-th character stands for column c_min + i. Rows without cells are
-    all dots. Only the active columns of a row are gathered (sparse), then
-    one lookup per position builds the string.
+    all dots. The strings are built from the active cells only.
     """
     keys = list(grids.keys)
-    per_row = grids.clip(cells.select(*keys, "r", "c")).groupBy(*keys, "r").agg(F.collect_list("c").alias("cols"))
+    clipped = grids.attach(grids.clip(cells.select(*keys, "r", "c")), ("c_min", "c_max"))
+    occupied = occupied_row_strings(clipped, [*keys, "r"], "c_min", "c_max")
     return (
         grid_rows(grids)
-        .join(per_row, [*keys, "r"], "left")
-        .select(*keys, "r", occupancy_string(F.col("cols"), F.col("c_min"), F.col("c_max")).alias("pattern"))
+        .join(occupied, [*keys, "r"], "left")
+        .select(
+            *keys,
+            "r",
+            F.coalesce("pattern", inactive_run(F.col("c_max") - F.col("c_min") + 1)).alias("pattern"),
+        )
     )
 
 

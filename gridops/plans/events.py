@@ -80,8 +80,15 @@ def event_grid_active_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_grid_crop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dense events grid cut to rows 2..11 and slots 8..35."""
-    return crop(event_grid_dense(spark, data_dir), CROP_WINDOW)
+    """The dense events grid cut to rows 2..11 and slots 8..35.
+
+    A dense grid has no neighbourhood, so cropping it equals densifying over
+    the bounds cut to the window: only the window's coordinates are
+    generated, and the window's row range reaches the Parquet scan.
+    """
+    events = load_events(spark, data_dir)
+    window = Grids.single(spark, event_bounds(events).intersect(CROP_WINDOW))
+    return crop(densify(event_cells(events), window), CROP_WINDOW)
 
 
 def event_grid_neighbour_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from gridops.session import new_run_dir, workspace
 
 CYCLE_PASSES = 50
 # Settled boards are looked for after every this many passes.
-CYCLE_CHECK_EVERY = 5
+CYCLE_CHECK_EVERY = 10
 # The rule table is a small parameter table; the sweep inlines its valid rows
 # as literals and refuses a table larger than this.
 MAX_SWEEP_RULES = 1000

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gridops.functions.bounds import BOUND_COLUMNS, bounds_problem
 from gridops.functions.rules import RULE_COLUMNS, rule_problem
 from gridops.operators.grids import Grids
-from gridops.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from gridops.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, can_checkpoint
 from gridops.sources.tables import read_table
 
 KEYS = ["board_id"]
@@ -114,6 +114,9 @@ def board_inputs(spark: SparkSession, data_dir: str) -> BoardInputs:
     boards = read_table(spark, data_dir, "boards")
     rules = read_table(spark, data_dir, "cell_rules")
     verdicts = board_verdicts(boards, rules)
+    if can_checkpoint(spark):
+        # One row per board: checked once, then read by every join of the job.
+        verdicts = verdicts.checkpoint(eager=True)
     valid = verdicts.where(F.col("valid")).select("board_id", *BOUND_COLUMNS, *RULE_COLUMNS, "passes")
     return BoardInputs(spark, data_dir, boards, rules, verdicts, Grids.keyed(valid, KEYS))
 

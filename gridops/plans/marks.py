@@ -45,10 +45,13 @@ def quarantine_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     first reason that applies.
     """
     inputs = board_inputs(spark, data_dir)
-    checked = inputs.checked_marks()
-    run = new_run_dir(spark, "mark_quarantine")
-    rejected = write_table(quarantined(checked), f"{run}/quarantine")
-    write_table(clean(checked), f"{run}/clean_marks")
+    checked = inputs.checked_marks().persist()
+    try:
+        run = new_run_dir(spark, "mark_quarantine")
+        rejected = write_table(quarantined(checked), f"{run}/quarantine")
+        write_table(clean(checked), f"{run}/clean_marks")
+    finally:
+        checked.unpersist()
     return rejected
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridops.functions.bounds import area_of
-from gridops.functions.patterns import occupancy_string
+from gridops.functions.patterns import inactive_run
 from gridops.operators import cells_in_windows, neighbour_pairs, window_extents, window_rows
+from gridops.operators.rows import occupied_row_strings
 from gridops.plans.evolve import run_evolution
 from gridops.plans.inputs import BOARD_CTE, KEYS, board_inputs
 
@@ -59,9 +60,10 @@ def window_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window row as an occupancy string over the window's columns."""
     inputs = board_inputs(spark, data_dir)
     rows = window_rows(_extents(inputs), ID)
-    inside = cells_in_windows(inputs.cells(), rows, KEYS, ID).groupBy(ID, "r").agg(F.collect_list("c").alias("cols"))
-    return rows.join(inside, [ID, "r"], "left").select(
-        ID, "r", occupancy_string(F.col("cols"), F.col("c_from"), F.col("c_to")).alias("pattern")
+    inside = cells_in_windows(inputs.cells(), rows.withColumn("first", F.col("c_from")).withColumn("last", F.col("c_to")), KEYS, ID)
+    occupied = occupied_row_strings(inside, [ID, "r"], "first", "last")
+    return rows.join(occupied, [ID, "r"], "left").select(
+        ID, "r", F.coalesce("pattern", inactive_run(F.col("c_to") - F.col("c_from") + 1)).alias("pattern")
     )
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from gridops.functions import BIGINT_MAX, Bounds, Rule, occupancy_string, six_hour_slot
+from gridops.functions import BIGINT_MAX, Bounds, Rule, gap_segment, inactive_run, six_hour_slot
 
 
 def test_bounds_reject_inverted_and_limit_values():
@@ -36,7 +36,13 @@ def test_six_hour_slot_uses_calendar_fields(spark):
     assert slots == [0, 3, 119]
 
 
-def test_occupancy_string(spark):
-    df = spark.createDataFrame([([1, 3], 0, 4), (None, 2, 3), ([], 5, 4)], "cols array<bigint>, a bigint, b bigint")
-    out = [r[0] for r in df.select(occupancy_string(F.col("cols"), F.col("a"), F.col("b"))).collect()]
-    assert out == [".X.X.", "..", ""]
+def test_gap_segments(spark):
+    df = spark.createDataFrame([(3, None, 0), (7, 3, 0), (1, None, 1)], "c bigint, prev bigint, first bigint")
+    out = [r[0] for r in df.select(gap_segment(F.col("c"), F.col("prev"), F.col("first"))).collect()]
+    assert out == ["...X", "...X", "X"]
+    assert spark.range(1).select(inactive_run(F.lit(-2)), inactive_run(F.lit(3))).first() == ("", "...")
+
+
+def test_bounds_intersection():
+    assert Bounds(0, 14, 0, 119).intersect(Bounds(2, 11, 8, 35)) == Bounds(2, 11, 8, 35)
+    assert Bounds(0, 1, 0, 119).intersect(Bounds(2, 11, 8, 35)).area == 0
