@@ -112,7 +112,7 @@ def board_majority_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def board_reference_ten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every board after ten passes of the reference rule."""
+    """Every board after ten passes of the 'reference' rule (birth on 3, survival on 2 or 3)."""
     inputs = board_inputs(spark, data_dir)
     return density_filter(inputs.cells(), inputs.grids.with_rule(REFERENCE), REFERENCE_PASSES)
 
@@ -166,7 +166,7 @@ def board_edge_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------
-# Reference SQL (DuckDB) over views boards, cell_rules and marks. Neighbours
+# The same results in DuckDB SQL, over views boards, cell_rules and marks. Neighbours
 # are looked up from the dense domain with range joins.
 
 _LABEL_SQL = """CASE WHEN state = 1 AND n < keep_lo THEN 'sparse' WHEN state = 1 AND n > keep_hi THEN 'crowded'

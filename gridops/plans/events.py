@@ -108,7 +108,7 @@ def event_grid_focal_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_grid_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every events grid cell labelled by the branch of the reference rule."""
+    """Every events grid cell labelled by the branch of the 'reference' rule it takes."""
     cells, grids = _grid(spark, data_dir)
     grids = grids.with_rule(REFERENCE)
     return classify(focal_sum(cells, grids), grids)
@@ -150,20 +150,20 @@ def event_grid_majority_profile(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def event_grid_reference_pass(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events grid after one pass of the reference rule."""
+    """The events grid after one pass of the 'reference' rule (birth on 3, survival on 2 or 3)."""
     cells, grids = _clipped(spark, data_dir, REFERENCE)
     return density_pass(cells, grids)
 
 
 def event_grid_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many events grid cells take each branch of the reference rule."""
+    """How many events grid cells take each branch of the 'reference' rule."""
     cells, grids = _grid(spark, data_dir)
     grids = grids.with_rule(REFERENCE)
     return label_counts(state_histogram(cells, grids), grids)
 
 
 # ----------------------------------------------------------------------
-# Reference SQL (DuckDB), over a view named ``events``.
+# The same results in DuckDB SQL, over a view named ``events``.
 
 EVENTS_GRID_CTE = """
 WITH pts AS (

@@ -212,7 +212,7 @@ def cycle_detect(
 
 
 # ----------------------------------------------------------------------
-# Reference SQL (DuckDB) over views boards, cell_rules and marks.
+# The same results in DuckDB SQL, over views boards, cell_rules and marks.
 
 BOARD_RULE_SWEEP_SQL = (
     BOARD_CTE

@@ -122,7 +122,7 @@ def board_inputs(spark: SparkSession, data_dir: str) -> BoardInputs:
 
 
 # ----------------------------------------------------------------------
-# Reference SQL (DuckDB) shared by the board queries: views named boards,
+# DuckDB SQL shared by the board queries, over views named boards,
 # cell_rules and marks. ``verdict`` checks every board, ``vb`` keeps the
 # valid ones, ``checked`` gives every marks row its reason, ``cells`` holds
 # the board cells and ``dom`` every in-bounds coordinate of a valid board.

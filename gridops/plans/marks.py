@@ -135,7 +135,7 @@ def board_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------
-# Reference SQL (DuckDB) over views boards, cell_rules and marks.
+# The same results in DuckDB SQL, over views boards, cell_rules and marks.
 
 BOARD_VERDICTS_SQL = BOARD_CTE + "SELECT board_id, reason IS NULL AS valid, reason FROM verdict"
 MARK_QUARANTINE_SQL = BOARD_CTE + "SELECT DISTINCT mark_id, board_id, reason FROM checked WHERE reason IS NOT NULL"

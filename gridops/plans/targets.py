@@ -53,7 +53,7 @@ def reviewer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------
-# Reference SQL (DuckDB) over views boards, cell_rules, marks and targets.
+# The same results in DuckDB SQL, over views boards, cell_rules, marks and targets.
 
 _TARGETS_CTE = """, tgt AS (
   SELECT DISTINCT t.board_id, lower(trim(t.drawn_by)) AS reviewer, t.r, t.c

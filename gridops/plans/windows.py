@@ -89,7 +89,7 @@ def window_profile(spark: SparkSession, data_dir: str, run_dir: str | None = Non
 
 
 # ----------------------------------------------------------------------
-# Reference SQL (DuckDB) over views boards, cell_rules, marks and windows.
+# The same results in DuckDB SQL, over views boards, cell_rules, marks and windows.
 
 _WINDOW_CTE = """, wx AS (
   SELECT w.window_id, w.board_id, greatest(w.r_lo, v.r_min) AS r_from, least(w.r_hi, v.r_max) AS r_to,

@@ -1,4 +1,4 @@
-"""Brute-force reference for multi-pass jobs: plain Python sets, one board at a time."""
+"""Brute-force simulation for multi-pass jobs: plain Python sets, one board at a time."""
 
 from __future__ import annotations
 

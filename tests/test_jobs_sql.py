@@ -1,4 +1,4 @@
-"""Every job with reference SQL, against DuckDB over the same tables.
+"""Every job that has equivalent SQL, against DuckDB over the same tables.
 
 Run on the smallest shared data set and on the copy with nulls, repeated
 rows and repeated keys.
