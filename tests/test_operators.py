@@ -213,3 +213,33 @@ def test_pass_plan_is_one_exchange_and_jvm_only(spark):
     plan = density_pass(cells_of(spark, SEED), grids)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_unbroadcast_parameter_table_gives_the_same_passes(spark):
+    # Made-up grids; a zero row bound forces the shuffle join used for very large grid tables.
+    params = spark.createDataFrame(
+        [(1, 0, 9, 0, 9, 2, 3, 3, 3), (2, 0, 5, 0, 5, 4, 8, 5, 8)],
+        "g bigint, r_min bigint, r_max bigint, c_min bigint, c_max bigint, keep_lo int, keep_hi int, fill_lo int, fill_hi int",
+    )
+    points = [(1, r, c) for r in range(10) for c in range(10) if (r * 3 + c) % 4 == 0] + [
+        (2, r, c) for r in range(6) for c in range(6) if (r + c) % 3
+    ]
+    cells = cells_of(spark, points, keys=["g"])
+    small = Grids.keyed(params, ["g"])
+    large = Grids.keyed(params, ["g"], max_broadcast_rows=0)
+    assert small.broadcast and not large.broadcast
+    assert as_set(density_pass(cells, large)) == as_set(density_pass(cells, small))
+    assert as_set(focal_sum(cells, large)) == as_set(focal_sum(cells, small))
+
+
+def test_domain_of_wide_and_tall_grids(spark):
+    params = spark.createDataFrame(
+        [(1, 0, 2, -2000, 2999), (2, 10, 14, 7, 7)], "g bigint, r_min bigint, r_max bigint, c_min bigint, c_max bigint"
+    )
+    domain = Grids.keyed(params, ["g"]).domain()
+    assert domain.count() == 3 * 5000 + 5
+    assert domain.distinct().count() == 3 * 5000 + 5
+    bounds = domain.groupBy("g").agg(F.min("r"), F.max("r"), F.min("c"), F.max("c"))
+    assert sorted(tuple(r) for r in bounds.collect()) == [(1, 0, 2, -2000, 2999), (2, 10, 14, 7, 7)]
+    single = Grids.single(spark, Bounds(-3, 4, 100, 2200)).domain()
+    assert single.count() == 8 * 2101 and single.distinct().count() == 8 * 2101
