@@ -159,7 +159,7 @@ class PassRunner:
         self.root = root.rstrip("/") if root else None
         self.base = base.rstrip("/") if base else None
         self.keys = list(grids.keys)
-        self.cells = cells.select(*self.keys, "r", "c")
+        self.cells = cells.select(*self.keys, F.col("r").cast("bigint").alias("r"), F.col("c").cast("bigint").alias("c"))
         self.max_passes = grids.max_passes()
         self._paths: dict[int, str] = {}
 
@@ -236,18 +236,22 @@ class PassRunner:
             self._write(p, nxt.select(*keys, "r", "c", "passes", F.lit(p).cast("int").alias("pass_no")))
         return self
 
+    def _schema(self) -> str:
+        keys = ", ".join(f"`{k}` {self.cells.schema[k].dataType.simpleString()}" for k in self.keys)
+        return f"{keys + ', ' if keys else ''}r bigint, c bigint, passes int, pass_no int"
+
     def read(self, p: int) -> DataFrame:
         path = self.committed(p)
         if path is None:
             raise ValueError(f"pass {p} has not been run")
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(self._schema()).parquet(path)
 
     def read_all(self) -> DataFrame:
         """Every stored pass 0..max in one scan: (keys, r, c, passes, pass_no)."""
         paths = [self.committed(p) for p in range(0, self.max_passes + 1)]
         if any(path is None for path in paths):
             raise ValueError("run the passes first")
-        return self.spark.read.parquet(*paths)
+        return self.spark.read.schema(self._schema()).parquet(*paths)
 
     # -- results --------------------------------------------------------
     def final_cells(self) -> DataFrame:
