@@ -107,9 +107,9 @@ def rule_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = board_inputs(spark, data_dir)
     valid_rules = inputs.rules.where(rule_problem().isNull()).select("rule_id", *RULE_COLUMNS)
-    rows = valid_rules.limit(MAX_SWEEP_RULES + 1).collect()
-    if len(rows) > MAX_SWEEP_RULES:
+    if valid_rules.count() > MAX_SWEEP_RULES:
         raise ValueError(f"more than {MAX_SWEEP_RULES} valid rules")
+    rows = valid_rules.collect()
     rules = F.array(
         *[
             F.struct(

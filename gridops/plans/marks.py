@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gridops.plans.inputs import BOARD_CTE, board_inputs, cells_from_checked, normalised
 from gridops.plans.output import write_table
 from gridops.session import new_run_dir
+from gridops.sources.tables import read_table
 
 MARK_COLUMNS = ["mark_id", "board_id", "r", "c", "state", "marked_at", "ingested_at", "source", "note"]
 
@@ -129,6 +130,39 @@ def cell_support(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# A mark counts as late when it arrives more than this long after it was made.
+LATE_AFTER_SECONDS = 3600
+# Relative rank accuracy of the lag percentiles (the sketch keeps about this many entries).
+LAG_ACCURACY = 10_000
+
+
+def arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalised source: how late its marks arrive.
+
+    One row per source: distinct marks, how many arrived more than an hour
+    after they were made (``late``), how many carry an arrival time before
+    their mark time (``early``), and the median, 95th percentile and largest
+    lag in seconds. Re-sent copies count once. The percentiles come from a
+    bounded-size sketch per source (rank error at most 1/10,000 of the
+    source's marks), so a source holding a large share of the feed never
+    gathers its lags in one place. This sizes how long a stream must wait
+    for stragglers; the stream jobs themselves never drop late marks.
+    """
+    marks = read_table(spark, data_dir, "marks").select(
+        "mark_id", normalised(F.col("source")).alias("source"), "marked_at", "ingested_at"
+    )
+    lag = (F.unix_micros(F.col("ingested_at").cast("timestamp")) - F.unix_micros(F.col("marked_at").cast("timestamp"))) / 1e6
+    once = marks.dropDuplicates(["mark_id"]).select("source", lag.alias("lag"))
+    return once.groupBy("source").agg(
+        F.count(F.lit(1)).cast("bigint").alias("marks"),
+        F.count_if(F.col("lag") > LATE_AFTER_SECONDS).cast("bigint").alias("late"),
+        F.count_if(F.col("lag") < 0).cast("bigint").alias("early"),
+        F.percentile_approx("lag", 0.5, LAG_ACCURACY).alias("p50_lag_s"),
+        F.percentile_approx("lag", 0.95, LAG_ACCURACY).alias("p95_lag_s"),
+        F.max("lag").alias("max_lag_s"),
+    )
+
+
 def board_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board cells, computed without writing a table."""
     return cells_from_checked(board_inputs(spark, data_dir).checked_marks())

@@ -6,6 +6,8 @@ rows and repeated keys.
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from conftest import assert_matches_sql, data_root, duck
 
@@ -93,3 +95,24 @@ def test_flagship_counts(spark):
     path = str(data_root() / "sf0.001")
     assert ev.event_grid_cells(spark, path).count() == 773
     assert ev.despeckled_event_cells(spark, path).count() == 756
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_arrival_profile_against_exact_lags(spark, name):
+    path = str(data_root() / name)
+    raw = spark.read.parquet(f"{path}/marks.parquet").toPandas().drop_duplicates("mark_id")
+    raw["source"] = raw["source"].str.strip().str.lower()
+    raw["lag"] = (raw["ingested_at"] - raw["marked_at"]).dt.total_seconds()
+    got = {r["source"]: r for r in marks.arrival_profile(spark, path).collect()}
+    assert set(got) == set(raw["source"])
+    for source, group in raw.groupby("source"):
+        row = got[source]
+        lags = sorted(group["lag"])
+        assert row["marks"] == len(lags)
+        assert row["late"] == sum(v > 3600 for v in lags)
+        assert row["early"] == sum(v < 0 for v in lags)
+        assert row["max_lag_s"] == pytest.approx(lags[-1])
+        for q, value in ((0.5, row["p50_lag_s"]), (0.95, row["p95_lag_s"])):
+            slack = max(1, len(lags) // 10_000)
+            rank = max(0, math.ceil(q * len(lags)) - 1)
+            assert lags[max(0, rank - slack)] <= value <= lags[min(len(lags) - 1, rank + slack)]
