@@ -65,8 +65,19 @@ def as_rows(df) -> list[tuple]:
     return sorted(tuple(str(v) for v in row) for row in frame.itertuples(index=False))
 
 
+# Physical operators that would mean a quadratic join or rows leaving the JVM.
+BANNED_PLAN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
+
+
+def assert_jvm_only_plan(df) -> None:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    found = [node for node in BANNED_PLAN_NODES if node in plan]
+    assert not found, f"plan contains {found}"
+
+
 def assert_matches_sql(df, con, sql: str) -> None:
     """The Spark result equals the SQL result as a set of rows, with the same columns."""
+    assert_jvm_only_plan(df)
     got = df.toPandas()
     expected = con.execute(sql).df()
     assert list(expected.columns) == list(got.columns)

@@ -116,3 +116,9 @@ def test_arrival_profile_against_exact_lags(spark, name):
             slack = max(1, len(lags) // 10_000)
             rank = max(0, math.ceil(q * len(lags)) - 1)
             assert lags[max(0, rank - slack)] <= value <= lags[min(len(lags) - 1, rank + slack)]
+
+
+def test_crop_reaches_the_parquet_scan(spark):
+    df = ev.event_grid_crop(spark, str(data_root() / "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(user_id,2)" in plan and "LessThanOrEqual(user_id,11)" in plan
