@@ -151,7 +151,8 @@ def arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     marks = read_table(spark, data_dir, "marks").select(
         "mark_id", normalised(F.col("source")).alias("source"), "marked_at", "ingested_at"
     )
-    lag = (F.unix_micros(F.col("ingested_at").cast("timestamp")) - F.unix_micros(F.col("marked_at").cast("timestamp"))) / 1e6
+    # Difference of the stored wall-clock values, so no session time zone shifts it.
+    lag = F.timestamp_diff("MICROSECOND", F.col("marked_at"), F.col("ingested_at")) / 1e6
     once = marks.dropDuplicates(["mark_id"]).select("source", lag.alias("lag"))
     return once.groupBy("source").agg(
         F.count(F.lit(1)).cast("bigint").alias("marks"),
