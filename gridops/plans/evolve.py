@@ -166,13 +166,15 @@ def cycle_detect(
     run_dir = run_dir or new_run_dir(spark, "board_cycles")
     inputs = board_inputs(spark, data_dir)
     grids = inputs.grids
-    running = write_table(grids.key_table(), f"{run_dir}/running-00000")
+    boards = grids.key_table()
+    running = boards
+    running_count = boards.count()
     state = write_table(inputs.cells().withColumn("pass_no", F.lit(0)), f"{run_dir}/pass-00000")
     pass_paths = [f"{run_dir}/pass-00000"]
     digests: list[DataFrame] = []
     settled: list[DataFrame] = []
     checked_upto = -1
-    for p in range(1, passes + 1):
+    for p in range(1, passes + 1 if running_count else 1):
         nxt = density_pass(state, grids).withColumn("pass_no", F.lit(p))
         state = write_table(nxt, f"{run_dir}/pass-{p:05d}")
         pass_paths.append(f"{run_dir}/pass-{p:05d}")
@@ -197,8 +199,9 @@ def cycle_detect(
             F.col("m.n").cast("bigint").alias("active"),
         )
         settled.append(write_table(newly, f"{run_dir}/settled-{p:05d}"))
-        running = write_table(running.join(settled[-1], KEYS, "left_anti"), f"{run_dir}/running-{p:05d}")
-        if running.isEmpty():
+        running_count -= settled[-1].count()
+        running = boards.join(reduce(DataFrame.unionByName, settled).select(*KEYS), KEYS, "left_anti")
+        if running_count == 0:
             break
         state = state.join(running, KEYS, "left_semi")
     last = state.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
