@@ -26,7 +26,7 @@ from gridops.functions.rules import RULE_COLUMNS, stays_active
 from gridops.operators.cells import active_count
 from gridops.operators.grids import Grids
 from gridops.operators.neighbours import stencil_sums
-from gridops.session import can_checkpoint
+from gridops.session import CHECKPOINT_DIR_CONF, can_checkpoint
 
 PASS_COLUMNS = (*BOUND_COLUMNS, *RULE_COLUMNS)
 
@@ -73,7 +73,7 @@ def pass_states(cells: DataFrame, grids: Grids, passes: int) -> list[DataFrame]:
     """The cells after each of passes 1..``passes``, each checkpointed once."""
     spark = cells.sparkSession
     if not can_checkpoint(spark):
-        raise RuntimeError("pass_states needs a checkpoint folder")
+        raise RuntimeError(f"set {CHECKPOINT_DIR_CONF}: each pass is checkpointed there")
     state = grids.clip(cells.select(*grids.keys, "r", "c"))
     states = []
     for _ in range(passes):

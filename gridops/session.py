@@ -53,11 +53,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def can_checkpoint(spark: SparkSession) -> bool:
-    """True when ``DataFrame.checkpoint`` has a reliable folder to write to."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None and spark.conf.get(CHECKPOINT_DIR_CONF, None):
-        sc.setCheckpointDir(spark.conf.get(CHECKPOINT_DIR_CONF))
-    return sc.getCheckpointDir() is not None
+    """True when ``DataFrame.checkpoint`` has a reliable folder to write to.
+
+    The folder is the session's checkpoint folder; a local-mode session
+    without one gets a temporary folder (see ``workspace``).
+    """
+    try:
+        workspace(spark)
+    except RuntimeError:
+        return False
+    return spark.sparkContext.getCheckpointDir() is not None
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
