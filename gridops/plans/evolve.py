@@ -70,6 +70,20 @@ def evolve_changes(spark: SparkSession, data_dir: str, run_dir: str | None = Non
     return run_evolution(board_inputs(spark, data_dir), run_dir).changes()
 
 
+def evolve_stable_cells(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Cells active at the start and after every pass of the main job: each board's stable core.
+
+    Read from the stored passes in one scan: a cell is stable when it appears
+    in all passes 0..passes of its board. Boards with 0 passes report their
+    starting cells.
+    """
+    runner = run_evolution(board_inputs(spark, data_dir), run_dir)
+    seen = runner.read_all().groupBy(*KEYS, "r", "c").agg(
+        F.count(F.lit(1)).alias("times"), F.max("passes").alias("passes")
+    )
+    return seen.where(F.col("times") == F.col("passes") + 1).select(*KEYS, "r", "c")
+
+
 def target_cells(inputs: BoardInputs, by_reviewer: bool = False) -> DataFrame:
     """Distinct drawn target cells inside their valid board's bounds.
 

@@ -41,6 +41,8 @@ def test_final_cells_profile_and_changes(spark, case):
     assert {tuple(r) for r in evolve.evolve_profile(spark, path).collect()} == profile
     assert {tuple(r) for r in evolve.evolve_changes(spark, path).collect()} == changes
     assert [tuple(r) for r in evolve.evolve_sorted(spark, path).collect()] == sorted(final)
+    stable = {(b, r, c) for b, p in params.items() for r, c in set.intersection(*states[b][: p["passes"] + 1])}
+    assert {tuple(r) for r in evolve.evolve_stable_cells(spark, path).collect()} == stable
 
 
 def test_cycle_detection(spark, case):
