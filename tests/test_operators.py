@@ -6,7 +6,7 @@ import brute
 import pytest
 from pyspark.sql import functions as F
 
-from gridops.functions import DESPECKLE, MAJORITY, REFERENCE, Bounds
+from gridops.functions import BIGINT_MAX, DESPECKLE, MAJORITY, REFERENCE, Bounds
 from gridops.operators import (
     Grids,
     PassRunner,
@@ -27,6 +27,7 @@ from gridops.operators import (
     sorted_cells,
     state_histogram,
 )
+from gridops.plans.inputs import board_verdicts
 
 # Five cells that move by (+1, +1) every four passes under the reference rule.
 SEED = [(1, 2), (2, 3), (3, 1), (3, 2), (3, 3)]
@@ -243,3 +244,41 @@ def test_domain_of_wide_and_tall_grids(spark):
     assert sorted(tuple(r) for r in bounds.collect()) == [(1, 0, 2, -2000, 2999), (2, 10, 14, 7, 7)]
     single = Grids.single(spark, Bounds(-3, 4, 100, 2200)).domain()
     assert single.count() == 8 * 2101 and single.distinct().count() == 8 * 2101
+
+
+def test_board_verdicts_take_the_first_failing_check(spark):
+    # Made-up boards and rules, one per verdict, in check order.
+    rules = spark.createDataFrame(
+        [(1, "ok", 2, 3, 3, 3), (2, "fills from 0", 2, 3, 0, 3), (3, "keep beyond 8", 2, 9, None, None), (4, "one fill bound", 1, 8, 3, None)],
+        "rule_id bigint, rule_name string, keep_lo int, keep_hi int, fill_lo int, fill_hi int",
+    )
+    boards = spark.createDataFrame(
+        [
+            (1, 1, 5, 0, 9, 0, 9),
+            (2, 1, 5, 9, 0, 0, 9),
+            (3, 1, 5, 0, 9, 0, BIGINT_MAX),
+            (4, None, 5, 0, 9, 0, 9),
+            (5, 7, 5, 0, 9, 0, 9),
+            (6, 2, 5, 0, 9, 0, 9),
+            (7, 3, 5, 0, 9, 0, 9),
+            (8, 4, 5, 0, 9, 0, 9),
+            (9, 1, -1, 0, 9, 0, 9),
+            (10, 1, None, 0, 9, 0, 9),
+            (11, 2, None, 5, 1, 0, 9),
+        ],
+        "board_id bigint, rule_id bigint, passes int, r_min bigint, r_max bigint, c_min bigint, c_max bigint",
+    )
+    verdicts = {r["board_id"]: (r["valid"], r["reason"]) for r in board_verdicts(boards, rules).collect()}
+    assert verdicts == {
+        1: (True, None),
+        2: (False, "bad_bounds"),
+        3: (False, "bad_bounds"),
+        4: (False, "no_rule"),
+        5: (False, "no_rule"),
+        6: (False, "bad_rule"),
+        7: (False, "bad_rule"),
+        8: (False, "bad_rule"),
+        9: (False, "bad_passes"),
+        10: (False, "bad_passes"),
+        11: (False, "bad_bounds"),
+    }
