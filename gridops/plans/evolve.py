@@ -245,3 +245,71 @@ SELECT v.board_id, q.rule_id,
                    ELSE coalesce(f.n BETWEEN q.fill_lo AND q.fill_hi, FALSE) END) AS active
 FROM vb v, rules_ok q"""
 )
+
+# ``ev`` holds every valid board's cells after each pass 0..passes of its own
+# rule: a recursive CTE whose step scatters the previous pass over the 3 x 3
+# stencil, as a pass is defined.
+EVOLVE_CTE = BOARD_CTE.replace("WITH verdict AS", "WITH RECURSIVE verdict AS", 1) + """, ev(board_id, pass_no, r, c) AS (
+  SELECT x.board_id, 0, x.r, x.c FROM cells x
+  UNION ALL
+  SELECT board_id, pass_no, r, c FROM (
+    SELECT e.board_id, e.pass_no + 1 AS pass_no, e.r + o.dr AS r, e.c + o.dc AS c,
+           max(CASE WHEN o.dr = 0 AND o.dc = 0 THEN 1 ELSE 0 END) AS state,
+           sum(CASE WHEN o.dr = 0 AND o.dc = 0 THEN 0 ELSE 1 END) AS n,
+           any_value(v.keep_lo) AS keep_lo, any_value(v.keep_hi) AS keep_hi,
+           any_value(v.fill_lo) AS fill_lo, any_value(v.fill_hi) AS fill_hi,
+           any_value(v.r_min) AS r_min, any_value(v.r_max) AS r_max,
+           any_value(v.c_min) AS c_min, any_value(v.c_max) AS c_max
+    FROM ev e JOIN vb v ON v.board_id = e.board_id AND e.pass_no < v.passes,
+         (SELECT a AS dr, b AS dc FROM range(-1, 2) t1(a), range(-1, 2) t2(b)) o
+    GROUP BY e.board_id, e.pass_no + 1, e.r + o.dr, e.c + o.dc
+  ) WHERE r BETWEEN r_min AND r_max AND c BETWEEN c_min AND c_max
+      AND CASE WHEN state = 1 THEN n BETWEEN keep_lo AND keep_hi ELSE coalesce(n BETWEEN fill_lo AND fill_hi, FALSE) END
+), final AS (
+  SELECT e.board_id, e.r, e.c FROM ev e JOIN vb v ON v.board_id = e.board_id WHERE e.pass_no = v.passes
+), pass_spine AS (
+  SELECT board_id, CAST(unnest(range(1, passes + 1)) AS INTEGER) AS pass_no FROM vb WHERE passes >= 1
+)
+"""
+
+BOARD_EVOLVE_SQL = EVOLVE_CTE + "SELECT board_id, r, c FROM final"
+BOARD_EVOLVE_SORTED_SQL = EVOLVE_CTE + "SELECT board_id, r, c FROM final ORDER BY board_id, r, c"
+BOARD_EVOLVE_PROFILE_SQL = (
+    EVOLVE_CTE
+    + """SELECT s.board_id, s.pass_no, count(e.r) AS active
+FROM pass_spine s LEFT JOIN ev e ON e.board_id = s.board_id AND e.pass_no = s.pass_no
+GROUP BY s.board_id, s.pass_no"""
+)
+BOARD_PASS_CHANGES_SQL = (
+    EVOLVE_CTE
+    + """SELECT s.board_id, s.pass_no,
+       (SELECT count(*) FROM ev a WHERE a.board_id = s.board_id AND a.pass_no = s.pass_no
+          AND NOT EXISTS (SELECT 1 FROM ev b WHERE b.board_id = a.board_id AND b.pass_no = s.pass_no - 1
+                          AND b.r = a.r AND b.c = a.c)) AS born,
+       (SELECT count(*) FROM ev b WHERE b.board_id = s.board_id AND b.pass_no = s.pass_no - 1
+          AND NOT EXISTS (SELECT 1 FROM ev a WHERE a.board_id = b.board_id AND a.pass_no = s.pass_no
+                          AND a.r = b.r AND a.c = b.c)) AS died,
+       (SELECT count(*) FROM ev a WHERE a.board_id = s.board_id AND a.pass_no = s.pass_no) AS active
+FROM pass_spine s"""
+)
+BOARD_STABLE_CELLS_SQL = (
+    EVOLVE_CTE
+    + """SELECT e.board_id, e.r, e.c FROM ev e JOIN vb v ON v.board_id = e.board_id
+GROUP BY e.board_id, e.r, e.c, v.passes HAVING count(*) = v.passes + 1"""
+)
+BOARD_TARGET_CHECK_SQL = (
+    EVOLVE_CTE
+    + """, mask AS (
+  SELECT DISTINCT t.board_id, t.r, t.c FROM targets t JOIN vb v ON v.board_id = t.board_id
+  WHERE t.r IS NOT NULL AND t.c IS NOT NULL AND t.r BETWEEN v.r_min AND v.r_max AND t.c BETWEEN v.c_min AND v.c_max
+)
+SELECT board_id, matched, missing, unexpected, missing = 0 AND unexpected = 0 AS ok FROM (
+  SELECT b.board_id,
+         (SELECT count(*) FROM mask m JOIN final f USING (board_id, r, c) WHERE m.board_id = b.board_id) AS matched,
+         (SELECT count(*) FROM mask m WHERE m.board_id = b.board_id
+            AND NOT EXISTS (SELECT 1 FROM final f WHERE f.board_id = m.board_id AND f.r = m.r AND f.c = m.c)) AS missing,
+         (SELECT count(*) FROM final f WHERE f.board_id = b.board_id
+            AND NOT EXISTS (SELECT 1 FROM mask m WHERE f.board_id = m.board_id AND f.r = m.r AND f.c = m.c)) AS unexpected
+  FROM (SELECT DISTINCT board_id FROM targets WHERE board_id IN (SELECT board_id FROM vb)) b
+)"""
+)

@@ -9,7 +9,7 @@ from gridops.functions.bounds import area_of
 from gridops.functions.patterns import inactive_run
 from gridops.operators import cells_in_windows, neighbour_pairs, window_extents, window_rows
 from gridops.operators.rows import occupied_row_strings
-from gridops.plans.evolve import run_evolution
+from gridops.plans.evolve import EVOLVE_CTE, run_evolution
 from gridops.plans.inputs import BOARD_CTE, KEYS, board_inputs
 
 ID = "window_id"
@@ -125,3 +125,10 @@ FROM wx w JOIN focal f
   ON f.board_id = w.board_id AND f.r BETWEEN w.r_from AND w.r_to AND f.c BETWEEN w.c_from AND w.c_to
 GROUP BY w.window_id, f.r"""
 )
+WINDOW_EVOLVE_PROFILE_SQL = (
+    EVOLVE_CTE
+    + """SELECT w.window_id, s.pass_no, w.board_id,
+       (SELECT count(*) FROM ev e WHERE e.board_id = w.board_id AND e.pass_no = s.pass_no
+          AND e.r BETWEEN w.r_lo AND w.r_hi AND e.c BETWEEN w.c_lo AND w.c_hi) AS active
+FROM windows w JOIN pass_spine s ON s.board_id = w.board_id"""
+)

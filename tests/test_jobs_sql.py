@@ -61,6 +61,13 @@ JOBS = [
     (boards.board_row_runs, boards.BOARD_ROW_RUNS_SQL),
     (boards.board_edge_blocked, boards.BOARD_EDGE_BLOCKED_SQL),
     (evolve.rule_sweep, evolve.BOARD_RULE_SWEEP_SQL),
+    (evolve.evolve_boards, evolve.BOARD_EVOLVE_SQL),
+    (evolve.evolve_profile, evolve.BOARD_EVOLVE_PROFILE_SQL),
+    (evolve.evolve_sorted, evolve.BOARD_EVOLVE_SORTED_SQL),
+    (evolve.evolve_changes, evolve.BOARD_PASS_CHANGES_SQL),
+    (evolve.evolve_stable_cells, evolve.BOARD_STABLE_CELLS_SQL),
+    (evolve.check_targets, evolve.BOARD_TARGET_CHECK_SQL),
+    (windows.window_profile, windows.WINDOW_EVOLVE_PROFILE_SQL),
     (targets.reconcile_targets, targets.TARGET_RECONCILE_SQL),
     (targets.reviewer_agreement, targets.REVIEWER_AGREEMENT_SQL),
     (windows.window_cells, windows.WINDOW_CELLS_SQL),
