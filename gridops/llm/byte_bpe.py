@@ -97,7 +97,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [None if _SPACE_RUN.search(t) else t.split(" ") for t in texts]
-        self._learn({w for ws in words if ws for w in ws[1:]} - self._kept.keys())
+        self._learn({w for ws in words if ws for w in ws[1:]})
         kept = self._kept.__getitem__
         return [self._encode(t).tobytes() if ws is None else (self._encode(ws[0]).tobytes() if ws[0] else b"") + b"".join(map(kept, ws[1:])) for t, ws in zip(texts, words)]
 
