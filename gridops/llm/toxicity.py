@@ -143,7 +143,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: i
     curve = [f for f in range(folds) if f != held_out][-1]
     known = one_label(labels, "toxic").withColumn("_fold", remainder("doc_id", folds))
     texts = docs.select("doc_id", "text").where(~remainder("doc_id", folds).isin(held_out, curve))
-    counted = count_grams(texts.join(known.where(~F.col("_fold").isin(held_out, curve)), "doc_id"), history).toPandas()
+    trained = known.where(~F.col("_fold").isin(held_out, curve)).hint("merge")  # labels grow with the corpus: never broadcast
+    counted = count_grams(texts.join(trained, "doc_id"), history).toPandas()
     table = ratios(*(counted[c].to_numpy() for c in ("gram", "toxic", "ordinary")), history)
 
     def measure(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
