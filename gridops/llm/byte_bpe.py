@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -24,8 +23,9 @@ from pyspark.sql import functions as F
 from gridops.llm.batches import slices, texts_of
 
 # White space next to a space belongs to one run, which the split pattern looks at as a whole.
-_SPACE_RUN = re.compile(r"\s |\s\Z| \s")
-_MOST_KEPT = 400_000  # words, about 75 MB; as many older ones stay until they are asked for again
+_OTHER_SPACES = "\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u180e\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200C)))
+_SIGNS = "!#$%&()*+,-./:;<=>?@[]^_`{|}~"  # no quotes, which can begin a token with letters
+_MOST_KEPT = 600_000  # words, about 110 MB; as many older ones stay until they are asked for again
 
 
 def byte_table() -> dict[str, int]:
@@ -63,6 +63,11 @@ class Vocabulary:
         return char[ends - self.lengths[ids]], char[ends - 1] + 1
 
 
+def _has_space_run(text: str) -> bool:
+    """True if white space may stand next to a space; any rare white space counts."""
+    return "  " in text or " \n" in text or "\n " in text or any(c in text for c in _OTHER_SPACES)
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
 
@@ -75,28 +80,44 @@ class Encoder:
         self._lengths = Vocabulary(tokenizer_json).lengths
         self._kept: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
+        self._signs: dict[str, bytes] = {}
 
     def _encode(self, *texts: str) -> np.ndarray:
         found = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return np.concatenate([np.array(e.ids, "<u4") for e in found])
 
     def _learn(self, words: set[str]) -> None:
-        """Encode words that stand after a space, a thousand in one text, and cut the ids at the words' bytes."""
+        """Encode words that stand after a space.
+
+        Signs behind a letter are a token run of their own, so a word with a comma costs no more than a look-up.
+        """
         if len(self._kept) > _MOST_KEPT:
             self._older, self._kept = self._kept, {}
         for word in words & self._older.keys():
             self._kept[word] = self._older[word]
-        new = list(words - self._kept.keys())
+        new = words - self._kept.keys()
+        signed = {w: base for w in new if w and w[-1] in _SIGNS and (base := w.rstrip(_SIGNS)) and base[-1].isalpha()}
+        self._encode_words(list((new - signed.keys()) | (set(signed.values()) - self._kept.keys())))
+        for word, base in signed.items():
+            signs = word[len(base) :]
+            if signs not in self._signs:
+                self._signs[signs] = self._encode(signs).tobytes()
+            self._kept[word] = self._kept[base] + self._signs[signs]
+        if len(self._signs) > _MOST_KEPT:
+            self._signs.clear()
+
+    def _encode_words(self, new: list[str]) -> None:
+        """Encode a hundred words in one text, and cut the ids at the words' bytes."""
         if not new:
             return
-        ids = self._encode(*(" " + " ".join(new[i : i + 1000]) for i in range(0, len(new), 1000)))
+        ids = self._encode(*(" " + " ".join(new[i : i + 100]) for i in range(0, len(new), 100)))
         ends = np.cumsum([len(w.encode()) + 1 for w in new])
         cuts = [0, *(4 * (np.searchsorted(np.cumsum(self._lengths[ids]), ends) + 1)).tolist()]
         data = ids.tobytes()
         self._kept.update(zip(new, [data[a:b] for a, b in zip(cuts, cuts[1:])]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [None if _SPACE_RUN.search(t) else t.split(" ") for t in texts]
+        words = [None if _has_space_run(t) else t.split(" ") for t in texts]
         self._learn({w for ws in words if ws for w in ws[1:]})
         kept = self._kept.__getitem__
         return [self._encode(t).tobytes() if ws is None else (self._encode(ws[0]).tobytes() if ws[0] else b"") + b"".join(map(kept, ws[1:])) for t, ws in zip(texts, words)]
