@@ -112,6 +112,6 @@ def judge(measures: DataFrame, estimates: DataFrame) -> DataFrame:
 
 def apply_rules(docs: DataFrame) -> DataFrame:
     """The rows and columns of ``docs`` that pass all rules. Null texts count as empty and fail; repeated rows stay."""
-    narrow = docs.select("text", "lang", "source")
-    fitted = text_measures(narrow).drop("row")
+    workspace(docs.sparkSession)
+    fitted = text_measures(docs.select("text", "lang", "source")).drop("row").checkpoint()  # or each use would count all texts again
     return judge(text_measures(docs), fit_groups(fitted)).where("kept").select("row.*")
