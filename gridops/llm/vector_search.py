@@ -63,19 +63,20 @@ class Best:
 
 def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, best: Best) -> None:
     """Look at a block of rows for all queries; a query's own row (same id) is left out."""
-    query, row = np.divmod(np.arange(len(queries) * len(vectors)), len(vectors))
-    left = query_ids[query] != ids[row]
+    left = query_ids[:, None] != ids[None, :]
     for segments in resolutions(vectors.shape[1]) if vectors.shape[1] else []:
-        if len(query) == len(queries) * len(vectors):
-            bound = (segment_statistics(queries, segments) @ segment_statistics(vectors, segments).T).ravel()
-        else:
-            bound = np.einsum("ij,ij->i", segment_statistics(queries, segments)[query], segment_statistics(vectors, segments)[row])
-        left &= bound + 1e-6 * np.abs(bound) + 1 >= best.least[query]  # rounding must not lose a row
-        query, row, left = query[left], row[left], np.ones(int(left.sum()), bool)
-    query, row = query[left], row[left]
-    for i in range(0, len(query), 1 << 18):
-        q, r = query[i : i + (1 << 18)], row[i : i + (1 << 18)]
-        best.add(q, np.einsum("ij,ij->i", queries[q], vectors[r]), ids[r])
+        bound = segment_statistics(queries, segments) @ segment_statistics(vectors, segments).T
+        left &= bound + 1e-6 * np.abs(bound) + 1 >= best.least[:, None]  # rounding must not lose a row
+        some = left.any(axis=0)
+        vectors, ids, left = vectors[some], ids[some], left[:, some]
+    query, row = np.nonzero(left)
+    if not len(query):
+        return
+    most = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * vectors.shape[1]
+    kind = np.float64 if most < 2**53 else np.int64  # both exact; floating point is faster
+    score = (queries.astype(kind) @ vectors.astype(kind).T)[query, row].astype(np.int64)
+    enters = score >= best.least[query]
+    best.add(query[enters], score[enters], ids[row[enters]])
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
