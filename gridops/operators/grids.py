@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gridops.functions.bounds import BOUND_COLUMNS, Bounds
 from gridops.functions.rules import RULE_COLUMNS, Rule
-from gridops.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from gridops.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, join_parameters
 
 # Domain rows are generated in column blocks of this width, so no single
 # generator call produces more than this many rows from one input row.
@@ -111,7 +111,7 @@ class Grids:
             absent = [c for c in from_frame if c not in self._param_columns]
             if absent:
                 raise ValueError(f"grid table lacks columns {absent}")
-            df = df.join(self.frame.select(*self.keys, *from_frame), list(self.keys), "inner")
+            df = join_parameters(df, self.frame.select(*self.keys, *from_frame), list(self.keys), self.broadcast)
         return df.withColumns(literals) if literals else df
 
     def clip(self, cells: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gridops.functions.bounds import BOUND_COLUMNS, bounds_problem
 from gridops.functions.rules import RULE_COLUMNS, rule_problem
 from gridops.operators.grids import Grids
-from gridops.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, can_checkpoint
+from gridops.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, can_checkpoint, join_parameters
 from gridops.sources.tables import read_table
 
 KEYS = ["board_id"]
@@ -62,12 +62,12 @@ def mark_reasons(marks: DataFrame, verdicts: DataFrame, max_broadcast_rows: int
 
     Checks, in order: unknown board, invalid board, null coordinate, state
     other than 0 or 1, point outside the board's bounds. The board side is
-    broadcast when its row count is bounded; otherwise the join shuffles on
-    board_id and adaptive execution splits the busiest boards.
+    broadcast when its row count is bounded; otherwise the join spreads each
+    board's marks over several partitions.
     """
     board_side = verdicts.select("board_id", "valid", *BOUND_COLUMNS, F.lit(True).alias("known"))
-    board_side, _ = bounded_broadcast(board_side, max_broadcast_rows)
-    joined = marks.join(board_side, "board_id", "left")
+    board_side, small = bounded_broadcast(board_side, max_broadcast_rows)
+    joined = join_parameters(marks, board_side, ["board_id"], small, "left")
     inside = F.col("r").between(F.col("r_min"), F.col("r_max")) & F.col("c").between(F.col("c_min"), F.col("c_max"))
     reason = (
         F.when(F.col("known").isNull(), F.lit(UNKNOWN_BOARD))

@@ -68,11 +68,28 @@ def can_checkpoint(spark: SparkSession) -> bool:
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The count is the size check. Above the bound the frame is returned as is,
-    so the join shuffles on its keys and adaptive execution may still split
-    skewed partitions.
+    The count is the size check. Above the bound the frame is returned as is;
+    ``join_parameters`` then keeps a busy key from landing in one task.
     """
     rows = df.count()
     if rows <= max_rows:
         return F.broadcast(df), True
     return df, False
+
+
+SALTS = 32
+
+
+def join_parameters(rows: DataFrame, params: DataFrame, keys: list[str], broadcast: bool, how: str = "inner") -> DataFrame:
+    """Join one parameter row per key to ``rows``.
+
+    Without a broadcast, a key's rows are dealt over ``SALTS`` partitions by a
+    hash of the row, and each parameter row is repeated for all of them. What
+    groups by finer keys afterwards has to shuffle again, so the rows of one
+    busy key never stay together.
+    """
+    if broadcast:
+        return rows.join(params, keys, how)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int"))
+    copies = params.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

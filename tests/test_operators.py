@@ -282,3 +282,21 @@ def test_board_verdicts_take_the_first_failing_check(spark):
         10: (False, "bad_passes"),
         11: (False, "bad_bounds"),
     }
+
+
+def test_busy_grid_is_spread_without_broadcast(spark):
+    """One grid's cells land in many partitions when the grid table is too large to broadcast."""
+    params = spark.createDataFrame([(1, 0, 99, 0, 99)], "g long, r_min long, r_max long, c_min long, c_max long")
+    cells = spark.range(10_000).selectExpr("1L as g", "id div 100 as r", "id % 100 as c")
+    auto, coalesce = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled"
+    before = {c: spark.conf.get(c) for c in (auto, coalesce)}
+    try:
+        spark.conf.set(auto, "-1")
+        spark.conf.set(coalesce, "false")
+        clipped = Grids.keyed(params, ["g"], max_broadcast_rows=0).clip(cells)
+        for found in (clipped, clipped.groupBy("g", "r", "c").count()):
+            sizes = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(sizes) == 10_000 and len(sizes) > 4 and max(sizes) < 5_000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
