@@ -25,7 +25,7 @@ from gridops.llm.batches import slices, texts_of
 # White space next to a space belongs to one run, which the split pattern looks at as a whole.
 _OTHER_SPACES = "\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u180e\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200C)))
 _SIGNS = "!#$%&()*+,-./:;<=>?@[]^_`{|}~"  # no quotes, which can begin a token with letters
-_MOST_KEPT = 600_000  # words, about 110 MB; as many older ones stay until they are asked for again
+_MOST_KEPT = 250_000  # words, about 50 MB; as many older ones stay until they are asked for again
 
 
 def byte_table() -> dict[str, int]:
