@@ -14,7 +14,6 @@ again on the same folder, resumes after the last finished pass.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -27,8 +26,11 @@ from gridops.operators.cells import active_count
 from gridops.operators.grids import Grids
 from gridops.operators.neighbours import stencil_sums
 from gridops.session import CHECKPOINT_DIR_CONF, can_checkpoint
+from gridops.storage import child_names, claim_folder, committed_version, new_version
 
 PASS_COLUMNS = (*BOUND_COLUMNS, *RULE_COLUMNS)
+# Part of every input digest: raise it when passes or their files change, so that old ones are not reused.
+PASS_VERSION = 2
 
 
 def density_pass(cells: DataFrame, grids: Grids, carry: Sequence[str] = ()) -> DataFrame:
@@ -102,25 +104,6 @@ def filter_profile(cells: DataFrame, grids: Grids, passes: int) -> DataFrame:
 # Stored passes with resume
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(conf), hpath
-
-
-def _committed_attempt(spark: SparkSession, folder: str) -> str | None:
-    """A sub-folder of ``folder`` that a finished Spark write left (``_SUCCESS``)."""
-    fs, hpath = _hadoop_path(spark, folder)
-    if not fs.exists(hpath):
-        return None
-    for status in sorted(fs.listStatus(hpath), key=lambda s: s.getPath().getName()):
-        candidate = status.getPath()
-        if status.isDirectory() and fs.exists(candidate.suffix("/_SUCCESS")):
-            return candidate.toString()
-    return None
-
-
 def cell_fingerprint(cells: DataFrame, columns: Sequence[str]) -> str:
     """Order-free digest of a set of rows: row count plus two xor-folded hashes."""
     cols = [F.col(c) for c in columns]
@@ -132,12 +115,23 @@ def cell_fingerprint(cells: DataFrame, columns: Sequence[str]) -> str:
     return f"{row['n']}-{(row['h1'] or 0) & (2**64 - 1):016x}-{(row['h2'] or 0) & (2**64 - 1):016x}"
 
 
+def inputs_digest(cells: DataFrame, grids: Grids) -> str:
+    """Digest of starting cells and of every grid's bounds, rule and pass count."""
+    digest = f"v{PASS_VERSION}-" + cell_fingerprint(cells, [*grids.keys, "r", "c"])
+    if grids.keys:
+        params = grids.param_table([*PASS_COLUMNS, "passes"])
+        return digest + "-" + cell_fingerprint(params, [*grids.keys, *PASS_COLUMNS, "passes"])
+    literal = repr((grids.bounds, grids.rule, grids.passes)).encode()
+    return digest + "-" + hashlib.sha256(literal).hexdigest()[:16]
+
+
 class PassRunner:
     """Runs the passes of many grids and keeps every finished pass in a folder.
 
     Pass ``p`` holds the cells, after ``p`` passes, of every grid whose pass
     count is at least ``p``; pass 0 holds the clipped starting cells. Rows are
-    (keys, r, c, passes, pass_no). Each pass is one Spark write into its own
+    (keys, r, c, passes, pass_no), and grids that end with a pass lie in a
+    sub-folder of their own. Each pass is one Spark write into its own
     attempt folder; a pass counts as finished once a write committed. Running
     again on the same folder skips finished passes, so a stopped run resumes
     from the last one. Nothing is ever deleted.
@@ -167,37 +161,22 @@ class PassRunner:
     def _pass_folder(self, p: int) -> str:
         return f"{self.root}/pass-{p:05d}"
 
-    def _digest(self, cells: DataFrame) -> str:
-        digest = cell_fingerprint(cells, [*self.keys, "r", "c"])
-        if self.grids.keys:
-            params = self.grids.param_table([*PASS_COLUMNS, "passes"])
-            return digest + "-" + cell_fingerprint(params, [*self.keys, *PASS_COLUMNS, "passes"])
-        literal = repr((self.grids.bounds, self.grids.rule, self.grids.passes)).encode()
-        return digest + "-" + hashlib.sha256(literal).hexdigest()[:16]
-
     def _claim(self, digest: str) -> None:
         if self.root is None:
             self.root = f"{self.base}/inputs-{hashlib.sha256(digest.encode()).hexdigest()[:24]}"
-        fs, marker_dir = _hadoop_path(self.spark, f"{self.root}/inputs")
-        marker = marker_dir.suffix(f"/{digest}")
-        if fs.exists(marker_dir):
-            if not fs.exists(marker):
-                raise ValueError(f"{self.root} holds passes of other inputs; use a new folder")
-        else:
-            fs.mkdirs(marker_dir)
-            fs.create(marker).close()
+        claim_folder(self.spark, self.root, digest)
 
     def committed(self, p: int) -> str | None:
         if p not in self._paths:
-            found = _committed_attempt(self.spark, self._pass_folder(p))
+            found = committed_version(self.spark, self._pass_folder(p))
             if found is None:
                 return None
             self._paths[p] = found
         return self._paths[p]
 
     def _write(self, p: int, df: DataFrame) -> str:
-        path = f"{self._pass_folder(p)}/attempt-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(path)
+        path = new_version(self.spark, self._pass_folder(p))
+        df.withColumn("finished", F.col("passes") == p).write.partitionBy("finished").parquet(path)
         self._paths[p] = path
         return path
 
@@ -206,9 +185,9 @@ class PassRunner:
         if not self.grids.keys:
             return self.grids
         folder = f"{self.root}/grids"
-        path = _committed_attempt(self.spark, folder)
+        path = committed_version(self.spark, folder)
         if path is None:
-            path = f"{folder}/attempt-{uuid.uuid4().hex[:12]}"
+            path = new_version(self.spark, folder)
             self.grids.param_table([*PASS_COLUMNS, "passes"]).write.parquet(path)
         return Grids.keyed(self.spark.read.parquet(path), self.keys)
 
@@ -221,7 +200,7 @@ class PassRunner:
         )
         start = start.persist()
         try:
-            self._claim(self._digest(start))
+            self._claim(inputs_digest(start, self.grids))
             if self.committed(0) is None:
                 self._write(0, start)
         finally:
@@ -231,7 +210,7 @@ class PassRunner:
         for p in range(1, last + 1):
             if self.committed(p) is not None:
                 continue
-            previous = self.read(p - 1).where(F.col("passes") >= p)
+            previous = self._scan(self.committed(p - 1), finished=[False])
             nxt = density_pass(previous, grids, carry=["passes"])
             self._write(p, nxt.select(*keys, "r", "c", "passes", F.lit(p).cast("int").alias("pass_no")))
         return self
@@ -240,23 +219,34 @@ class PassRunner:
         keys = ", ".join(f"`{k}` {self.cells.schema[k].dataType.simpleString()}" for k in self.keys)
         return f"{keys + ', ' if keys else ''}r bigint, c bigint, passes int, pass_no int"
 
+    def _scan(self, *paths: str, finished: Sequence[bool] = (True, False)) -> DataFrame:
+        """The stored rows of grids that end with their pass (``finished``), of those that go on, or of both."""
+        wanted = {f"finished={str(f).lower()}" for f in finished}
+        folders = [f"{path}/{name}" for path in paths for name in child_names(self.spark, path) if name in wanted]
+        if not folders:
+            return self.spark.createDataFrame([], self._schema())
+        return self.spark.read.schema(self._schema()).parquet(*folders)
+
     def read(self, p: int) -> DataFrame:
         path = self.committed(p)
         if path is None:
             raise ValueError(f"pass {p} has not been run")
-        return self.spark.read.schema(self._schema()).parquet(path)
+        return self._scan(path)
 
-    def read_all(self) -> DataFrame:
-        """Every stored pass 0..max in one scan: (keys, r, c, passes, pass_no)."""
+    def _all_paths(self) -> list[str]:
         paths = [self.committed(p) for p in range(0, self.max_passes + 1)]
         if any(path is None for path in paths):
             raise ValueError("run the passes first")
-        return self.spark.read.schema(self._schema()).parquet(*paths)
+        return paths
+
+    def read_all(self) -> DataFrame:
+        """Every stored pass 0..max in one scan: (keys, r, c, passes, pass_no)."""
+        return self._scan(*self._all_paths())
 
     # -- results --------------------------------------------------------
     def final_cells(self) -> DataFrame:
-        """Each grid's cells after its own number of passes: (keys, r, c)."""
-        return self.read_all().where(F.col("pass_no") == F.col("passes")).select(*self.keys, "r", "c")
+        """Each grid's cells after its own number of passes: (keys, r, c). Only their files are read."""
+        return self._scan(*self._all_paths(), finished=[True]).select(*self.keys, "r", "c")
 
     def profile(self) -> DataFrame:
         """(keys, pass_no, active) for passes 1..passes of every grid, 0 when empty."""

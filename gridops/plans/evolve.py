@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 
 from gridops.functions.rules import RULE_COLUMNS, next_state, rule_problem
 from gridops.operators import PassRunner, reconcile, sorted_cells, state_histogram
-from gridops.operators.passes import density_pass
-from gridops.plans.inputs import BOARD_CTE, KEYS, BoardInputs, board_inputs
-from gridops.plans.output import write_table
+from gridops.operators.passes import density_pass, inputs_digest
+from gridops.plans.inputs import BOARD_CTE, KEYS, BoardInputs, board_inputs, normalised
+from gridops.plans.output import table_folder
 from gridops.session import new_run_dir, workspace
+from gridops.storage import claim_folder, replace_table, write_once
 
 CYCLE_PASSES = 50
-# Settled boards are looked for after every this many passes.
+# Settled boards are looked for after these passes, since many settle early,
+# and then after every so many.
+CYCLE_FIRST_CHECKS = (2, 5)
 CYCLE_CHECK_EVERY = 10
-# The rule table is a small parameter table; the sweep inlines its valid rows
-# as literals and refuses a table larger than this.
-MAX_SWEEP_RULES = 1000
 
 
 def run_evolution(inputs: BoardInputs, run_dir: str | None = None) -> PassRunner:
@@ -41,22 +41,24 @@ def run_evolution(inputs: BoardInputs, run_dir: str | None = None) -> PassRunner
     return PassRunner(inputs.cells(), inputs.grids, base=base).run()
 
 
+def _report_folder(spark: SparkSession, data_dir: str, name: str, run_dir: str | None) -> str:
+    return f"{run_dir}/{name}" if run_dir else table_folder(spark, data_dir, f"board_evolve_{name}")
+
+
 def evolve_boards(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Write and return the final cells of every valid board.
 
     Passing the ``run_dir`` of a stopped run resumes it after its last
-    finished pass; by default a new run folder is used.
+    finished pass. The table is replaced, in ``run_dir`` or in its fixed place.
     """
     runner = run_evolution(board_inputs(spark, data_dir), run_dir)
-    out = run_dir or new_run_dir(spark, "board_evolve")
-    return write_table(runner.final_cells(), f"{out}/final_cells")
+    return replace_table(runner.final_cells(), _report_folder(spark, data_dir, "final_cells", run_dir))
 
 
 def evolve_profile(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Write and return active cells per board after each of its passes."""
     runner = run_evolution(board_inputs(spark, data_dir), run_dir)
-    out = run_dir or new_run_dir(spark, "board_evolve")
-    return write_table(runner.profile(), f"{out}/profile")
+    return replace_table(runner.profile(), _report_folder(spark, data_dir, "profile", run_dir))
 
 
 def evolve_sorted(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -90,7 +92,7 @@ def target_cells(inputs: BoardInputs, by_reviewer: bool = False) -> DataFrame:
     (board_id[, reviewer], r, c); null and out-of-bounds cells are ignored.
     """
     targets = inputs.table("targets").where(F.col("r").isNotNull() & F.col("c").isNotNull())
-    extra = [F.lower(F.trim("drawn_by")).alias("reviewer")] if by_reviewer else []
+    extra = [normalised(F.col("drawn_by")).alias("reviewer")] if by_reviewer else []
     in_board = inputs.grids.clip(targets.select(*KEYS, *extra, "r", "c"))
     return in_board.distinct()
 
@@ -106,8 +108,7 @@ def check_targets(spark: SparkSession, data_dir: str, run_dir: str | None = None
     inputs = board_inputs(spark, data_dir)
     final = run_evolution(inputs, run_dir).final_cells()
     checked = reconcile(final, target_cells(inputs), KEYS, spine=boards_with_targets(inputs))
-    out = run_dir or new_run_dir(spark, "board_evolve")
-    return write_table(checked, f"{out}/target_check")
+    return replace_table(checked, _report_folder(spark, data_dir, "target_check", run_dir))
 
 
 def rule_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,32 +116,23 @@ def rule_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A pass's outcome depends only on each coordinate's (state, n), so each
     board is reduced to its (state, n) histogram, at most eighteen rows, and
-    every rule is evaluated on the histogram. The rule table is a small,
-    fixed parameter table: its valid rows are size-checked and inlined as
-    literals.
+    the rules are evaluated on it. Rules with equal ranges act alike; only
+    their distinct ranges are gathered and inlined. A valid rule has at most
+    45 keep ranges and 37 fill ranges, so there are 1,665 at most, however
+    many rules the table holds.
     """
     inputs = board_inputs(spark, data_dir)
-    valid_rules = inputs.rules.where(rule_problem().isNull()).select("rule_id", *RULE_COLUMNS)
-    if valid_rules.count() > MAX_SWEEP_RULES:
-        raise ValueError(f"more than {MAX_SWEEP_RULES} valid rules")
-    rows = valid_rules.collect()
-    rules = F.array(
-        *[
-            F.struct(
-                F.lit(row["rule_id"]).cast("bigint").alias("rule_id"),
-                *[F.lit(row[c]).cast("int").alias(c) for c in RULE_COLUMNS],
-            )
-            for row in rows
-        ]
-    ) if rows else F.array().cast("array<struct<rule_id:bigint,keep_lo:int,keep_hi:int,fill_lo:int,fill_hi:int>>")
-    histogram = state_histogram(inputs.cells(), inputs.grids)
-    boards = inputs.grids.key_table().select(*KEYS, F.inline(rules))
-    outcome = histogram.join(boards, KEYS, "inner").groupBy(*KEYS, "rule_id").agg(
-        F.sum(F.when(next_state(F.col("state"), F.col("n")) == 1, F.col("cells")).otherwise(0)).alias("active")
-    )
-    return boards.select(*KEYS, "rule_id").join(outcome, [*KEYS, "rule_id"], "left").select(
-        *KEYS, "rule_id", F.coalesce("active", F.lit(0)).cast("bigint").alias("active")
+    ranges = F.concat_ws(" ", *RULE_COLUMNS).alias("ranges")
+    rules = inputs.rules.where(rule_problem().isNull()).select("rule_id", *RULE_COLUMNS, ranges)
+    distinct = rules.select("ranges", *RULE_COLUMNS).distinct().collect()
+    fields = "array<struct<ranges:string,keep_lo:int,keep_hi:int,fill_lo:int,fill_hi:int>>"
+    inlined = F.array(*[F.struct(F.lit(row["ranges"]), *[F.lit(row[c]).cast("int") for c in RULE_COLUMNS]) for row in distinct])
+    # Untouched coordinates have a histogram row too, so every valid board appears.
+    histogram = state_histogram(inputs.cells(), inputs.grids).select("*", F.inline(inlined.cast(fields)))
+    outcome = histogram.groupBy(*KEYS, "ranges").agg(
+        F.sum(F.when(next_state(F.col("state"), F.col("n")) == 1, F.col("cells")).otherwise(0)).cast("bigint").alias("active")
     )
+    return outcome.join(rules.select("rule_id", "ranges"), "ranges").select(*KEYS, "rule_id", "active")
 
 
 def _digests(stored: DataFrame, spine: DataFrame) -> DataFrame:
@@ -171,48 +163,53 @@ def cycle_detect(
     """When each board first repeats an earlier state, within ``passes`` passes.
 
     Every pass is one write of the still-running boards' cells to the run
-    folder. Every ``check_every`` passes, the new passes are digested per
+    folder. After passes 2 and 5 and every ``check_every`` passes, the new passes are digested per
     board in one scan; a board whose digest equals one of its earlier digests
     has settled, records (first_repeat, period, active) and drops out of the
     later passes, so the work shrinks as boards settle. The run stops early
-    once every board has settled.
+    once every board has settled. With the ``run_dir`` of a stopped run, steps
+    that it finished are read instead of repeated.
     """
-    run_dir = run_dir or new_run_dir(spark, "board_cycles")
     inputs = board_inputs(spark, data_dir)
     grids = inputs.grids
+    if run_dir:
+        claim_folder(spark, run_dir, f"{inputs_digest(inputs.cells(), grids)}-{passes}-{check_every}")
+    else:
+        run_dir = new_run_dir(spark, "board_cycles")
     boards = grids.key_table()
     running = boards
     running_count = boards.count()
-    state = write_table(inputs.cells().withColumn("pass_no", F.lit(0)), f"{run_dir}/pass-00000")
-    pass_paths = [f"{run_dir}/pass-00000"]
+    state = write_once(inputs.cells().withColumn("pass_no", F.lit(0)), f"{run_dir}/pass-00000")
+    unchecked = [state]
     digests: list[DataFrame] = []
     settled: list[DataFrame] = []
     checked_upto = -1
     for p in range(1, passes + 1 if running_count else 1):
         nxt = density_pass(state, grids).withColumn("pass_no", F.lit(p))
-        state = write_table(nxt, f"{run_dir}/pass-{p:05d}")
-        pass_paths.append(f"{run_dir}/pass-{p:05d}")
-        if p % check_every and p < passes:
+        state = write_once(nxt, f"{run_dir}/pass-{p:05d}")
+        unchecked.append(state)
+        if p not in CYCLE_FIRST_CHECKS and p % check_every and p < passes:
             continue
-        block = spark.read.schema(state.schema).parquet(*pass_paths[checked_upto + 1 :])
+        block = reduce(DataFrame.unionByName, unchecked)
+        unchecked = []
         spine = running.select(*KEYS, F.explode(F.sequence(F.lit(checked_upto + 1), F.lit(p))).alias("pass_no"))
-        digests.append(write_table(_digests(block, spine), f"{run_dir}/digest-{p:05d}"))
+        digests.append(write_once(_digests(block, spine), f"{run_dir}/digest-{p:05d}"))
         checked_upto = p
-        every = reduce(DataFrame.unionByName, digests)
-        later, earlier = every.alias("later"), every.alias("earlier")
+        # Boards with a repeat among earlier passes have settled, so the later of the two passes is a new one.
+        later, earlier = digests[-1].alias("later"), reduce(DataFrame.unionByName, digests).alias("earlier")
         matches = later.join(earlier, [*KEYS, "n", "h1", "h2"], "inner").where(
             F.col("earlier.pass_no") < F.col("later.pass_no")
         )
         first = matches.groupBy(*KEYS).agg(
             F.min(F.struct(F.col("later.pass_no").alias("p"), F.col("earlier.pass_no").alias("q"), F.col("n"))).alias("m")
         )
-        newly = first.join(running, KEYS, "left_semi").select(
+        newly = first.select(
             *KEYS,
             F.col("m.p").cast("int").alias("first_repeat"),
             (F.col("m.p") - F.col("m.q")).cast("int").alias("period"),
             F.col("m.n").cast("bigint").alias("active"),
         )
-        settled.append(write_table(newly, f"{run_dir}/settled-{p:05d}"))
+        settled.append(write_once(newly, f"{run_dir}/settled-{p:05d}"))
         running_count -= settled[-1].count()
         running = boards.join(reduce(DataFrame.unionByName, settled).select(*KEYS), KEYS, "left_anti")
         if running_count == 0:

@@ -31,7 +31,7 @@ OUT_OF_BOUNDS = "out_of_bounds"
 
 def normalised(text: Column) -> Column:
     """Source or reviewer name: white space trimmed, lower-cased."""
-    return F.lower(F.trim(text))
+    return F.lower(F.btrim(text, F.lit(" \t\n\r\x0b\x0c")))
 
 
 def board_verdicts(boards: DataFrame, rules: DataFrame) -> DataFrame:

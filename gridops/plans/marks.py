@@ -1,7 +1,7 @@
 """Jobs on the raw mark feed: verdicts, quarantine, clean marks, the cell table.
 
-Each job writes its tables into a new run folder under the session's work
-folder and returns the table it wrote, read back.
+Each job replaces its tables, which ``gridops.plans.output.load_table`` reads,
+and returns the table it wrote.
 """
 
 from __future__ import annotations
@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridops.plans.inputs import BOARD_CTE, board_inputs, cells_from_checked, normalised
-from gridops.plans.output import write_table
-from gridops.session import new_run_dir
+from gridops.plans.output import save_table
 from gridops.sources.tables import read_table
 
 MARK_COLUMNS = ["mark_id", "board_id", "r", "c", "state", "marked_at", "ingested_at", "source", "note"]
@@ -36,7 +35,7 @@ def validate_boards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the board verdict table: (board_id, valid, reason)."""
     inputs = board_inputs(spark, data_dir)
     verdicts = inputs.verdicts.select("board_id", "valid", "reason")
-    return write_table(verdicts, f"{new_run_dir(spark, 'board_verdicts')}/verdicts")
+    return save_table(spark, data_dir, "board_verdicts", verdicts)
 
 
 def quarantine_marks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,20 +45,17 @@ def quarantine_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     first reason that applies.
     """
     inputs = board_inputs(spark, data_dir)
-    checked = inputs.checked_marks().persist()
-    try:
-        run = new_run_dir(spark, "mark_quarantine")
-        rejected = write_table(quarantined(checked), f"{run}/quarantine")
-        write_table(clean(checked), f"{run}/clean_marks")
-    finally:
-        checked.unpersist()
+    checked = inputs.checked_marks()
+    # Two scans: the first reads only the few columns that decide.
+    rejected = save_table(spark, data_dir, "mark_quarantine", quarantined(checked))
+    save_table(spark, data_dir, "mark_clean", clean(checked))
     return rejected
 
 
 def clean_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the clean mark table: one row per usable mark."""
     inputs = board_inputs(spark, data_dir)
-    return write_table(clean(inputs.checked_marks()), f"{new_run_dir(spark, 'clean_marks')}/clean_marks")
+    return save_table(spark, data_dir, "mark_clean", clean(inputs.checked_marks()))
 
 
 def load_board_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +67,7 @@ def load_board_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = board_inputs(spark, data_dir)
     cells = inputs.cells()
-    path = f"{new_run_dir(spark, 'board_cells')}/cells"
-    return write_table(cells, path, partition_by=["board_id"], range_by=["board_id", "r"])
+    return save_table(spark, data_dir, "board_cells", cells, partition_by=["board_id"], range_by=["board_id", "r"])
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridops.operators import active_count, reconcile
 from gridops.plans.evolve import boards_with_targets, target_cells
-from gridops.plans.inputs import BOARD_CTE, KEYS, board_inputs
+from gridops.plans.inputs import BOARD_CTE, KEYS, board_inputs, normalised
 
 
 def reconcile_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def reviewer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     reviewers = (
         inputs.table("targets")
-        .select(*KEYS, F.lower(F.trim("drawn_by")).alias("reviewer"))
+        .select(*KEYS, normalised(F.col("drawn_by")).alias("reviewer"))
         .distinct()
         .join(inputs.grids.key_table(), KEYS, "left_semi")
     )

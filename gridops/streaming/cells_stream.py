@@ -18,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridops.functions.bounds import BOUND_COLUMNS
 from gridops.plans.inputs import KEYS, BoardInputs, board_inputs
-from gridops.session import bounded_broadcast, new_run_dir
+from gridops.session import bounded_broadcast, join_parameters, new_run_dir
 from gridops.sources.tables import MARKS_SCHEMA, read_marks_stream
+from gridops.storage import committed_version, replace_table
 
 # Cells of every board are kept as streaming state; RocksDB keeps that state
 # on local disk with changelog checkpoints instead of on the JVM heap.
@@ -27,7 +28,7 @@ STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 CELLS_SCHEMA = "board_id bigint, r bigint, c bigint"
-COUNT_UPDATES_SCHEMA = "board_id bigint, active bigint, batch_id bigint"
+COUNTS_SCHEMA = "board_id bigint, active bigint"
 
 
 def _use_disk_state(spark: SparkSession) -> None:
@@ -38,15 +39,10 @@ def _use_disk_state(spark: SparkSession) -> None:
 def stream_cells(marks: DataFrame, inputs: BoardInputs) -> DataFrame:
     """Streaming cells (board_id, r, c), each emitted once, from a marks stream."""
     boards = inputs.grids.param_table(BOUND_COLUMNS)
-    boards, _ = bounded_broadcast(boards)
+    boards, small = bounded_broadcast(boards)
     inside = F.col("r").between(F.col("r_min"), F.col("r_max")) & F.col("c").between(F.col("c_min"), F.col("c_max"))
-    usable = (
-        marks.where((F.col("state") == 1) & F.col("r").isNotNull() & F.col("c").isNotNull())
-        .select(*KEYS, "r", "c")
-        .join(boards, KEYS, "inner")
-        .where(inside)
-        .select(*KEYS, "r", "c")
-    )
+    points = marks.where((F.col("state") == 1) & F.col("r").isNotNull() & F.col("c").isNotNull()).select(*KEYS, "r", "c")
+    usable = join_parameters(points, boards, KEYS, small).where(inside).select(*KEYS, "r", "c")
     return usable.dropDuplicates([*KEYS, "r", "c"])
 
 
@@ -89,7 +85,7 @@ def start_count_table(
     spark: SparkSession,
     data_dir: str,
     marks_folder: str,
-    updates_path: str,
+    table_path: str,
     checkpoint_path: str,
     file_glob: str = "*.parquet",
     files_per_batch: int | None = None,
@@ -97,37 +93,36 @@ def start_count_table(
 ) -> StreamingQuery:
     """Start keeping active-cell counts per board up to date.
 
-    Each batch appends the boards whose count changed, tagged with the batch
-    id, to ``updates_path``; the current table is the latest update per
-    board (``read_count_table``). A batch that is retried after a failure
-    writes the same counts again, which leaves the latest values unchanged.
+    The table at ``table_path`` holds one row per valid board, 0 included,
+    from the start; each batch replaces it with the new counts put in
+    (``read_count_table`` reads it). A batch that is retried after a failure
+    puts in the same counts again.
     """
     _use_disk_state(spark)
     inputs = board_inputs(spark, data_dir)
     marks = read_marks_stream(spark, marks_folder, file_glob, files_per_batch)
     counts = stream_cells(marks, inputs).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("active"))
 
-    def append_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*KEYS, F.col("active").cast("bigint"), F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode(
-            "append"
-        ).parquet(updates_path)
+    def put_in(changed: DataFrame, batch_id: int) -> None:
+        before = read_count_table(spark, table_path).withColumnRenamed("active", "before")
+        known = inputs.grids.key_table().join(before, KEYS, "left").join(changed, KEYS, "left")
+        merged = known.select(*KEYS, F.coalesce("active", "before", F.lit(0)).cast("bigint").alias("active"))
+        replace_table(merged, table_path)
 
+    if committed_version(spark, table_path) is None:
+        replace_table(inputs.grids.key_table().withColumn("active", F.lit(0).cast("bigint")), table_path)
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(append_updates)
+        .foreachBatch(put_in)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def read_count_table(spark: SparkSession, inputs: BoardInputs, updates_path: str) -> DataFrame:
-    """(board_id, active) for every valid board: its latest count, else 0."""
-    updates = spark.read.schema(COUNT_UPDATES_SCHEMA).parquet(updates_path)
-    latest = updates.groupBy(*KEYS).agg(F.max_by("active", "batch_id").alias("active"))
-    return inputs.grids.key_table().join(latest, KEYS, "left").select(
-        *KEYS, F.coalesce("active", F.lit(0)).cast("bigint").alias("active")
-    )
+def read_count_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """(board_id, active) for every valid board, as of the last finished batch."""
+    return spark.read.schema(COUNTS_SCHEMA).parquet(committed_version(spark, table_path))
 
 
 def _marks_folder(data_dir: str) -> tuple[str, str]:
@@ -151,11 +146,9 @@ def stream_board_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the per-board count stream over the marks of ``data_dir`` until caught up."""
     run = new_run_dir(spark, "count_stream")
     folder, glob = _marks_folder(data_dir)
-    query = start_count_table(spark, data_dir, folder, f"{run}/updates", f"{run}/checkpoint", file_glob=glob)
+    query = start_count_table(spark, data_dir, folder, f"{run}/counts", f"{run}/checkpoint", file_glob=glob)
     query.awaitTermination()
-    inputs = board_inputs(spark, data_dir)
-    spark.createDataFrame([], COUNT_UPDATES_SCHEMA).write.mode("append").parquet(f"{run}/updates")
-    return read_count_table(spark, inputs, f"{run}/updates")
+    return read_count_table(spark, f"{run}/counts")
 
 
 __all__ = [

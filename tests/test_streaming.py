@@ -39,16 +39,16 @@ def test_cell_and_count_streams_survive_restarts(spark, scratch_dir):
     _write_batches(spark, root, path, 3)
     inbox = root / "inbox"
     table, checkpoint = str(root / "cells"), str(root / "cells-checkpoint")
-    updates, count_checkpoint = str(root / "counts"), str(root / "counts-checkpoint")
+    count_table, count_checkpoint = str(root / "counts"), str(root / "counts-checkpoint")
     for i in range(3):
         _arrive(root / f"staging-{i:03d}", inbox, i)
         start_cell_table(spark, path, str(inbox), table, checkpoint, files_per_batch=1).awaitTermination()
-        start_count_table(spark, path, str(inbox), updates, count_checkpoint, files_per_batch=1).awaitTermination()
+        start_count_table(spark, path, str(inbox), count_table, count_checkpoint, files_per_batch=1).awaitTermination()
     cells = read_cell_table(spark, table)
     expected = {tuple(r) for r in board_cells(spark, path).collect()}
     assert cells.count() == len(expected)
     assert {tuple(r) for r in cells.collect()} == expected
-    counts = {tuple(r) for r in read_count_table(spark, board_inputs(spark, path), updates).collect()}
+    counts = {tuple(r) for r in read_count_table(spark, count_table).collect()}
     per_board: dict[int, int] = {}
     for b, _, _ in expected:
         per_board[b] = per_board.get(b, 0) + 1
