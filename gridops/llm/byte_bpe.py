@@ -4,8 +4,8 @@ The vocabulary is a public ``tokenizers`` JSON file, read once by the caller. Su
 writes every byte as one printable character; ``byte_table`` reverses that mapping, so decoding
 joins the tokens' bytes and a character split over several tokens comes back whole.
 
-Encoding splits a text before single spaces, where no token of the split pattern can continue,
-and keeps the ids of words that it has seen. Every id comes from the ``tokenizers`` library.
+Encoding splits texts where no token of the split pattern can continue, and encodes each distinct
+word of a few megabytes of text once. Every id comes from the ``tokenizers`` library.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +25,8 @@ from gridops.llm.batches import slices, texts_of
 
 # White space next to a space belongs to one run, which the split pattern looks at as a whole.
 _OTHER_SPACES = "\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u180e\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200C)))
-_SIGNS = "!#$%&()*+,-./:;<=>?@[]^_`{|}~"  # no quotes, which can begin a token with letters
-_MOST_KEPT = 250_000  # words, about 50 MB; as many older ones stay until they are asked for again
+_LETTER_THEN_SIGN = r"([A-Za-z])([!-/:-@\[-`{-~])"
+_TOGETHER = 100  # words encoded as one text
 
 
 def byte_table() -> dict[str, int]:
@@ -63,9 +64,12 @@ class Vocabulary:
         return char[ends - self.lengths[ids]], char[ends - 1] + 1
 
 
-def _has_space_run(text: str) -> bool:
-    """True if white space may stand next to a space; any rare white space counts."""
-    return "  " in text or " \n" in text or "\n " in text or any(c in text for c in _OTHER_SPACES)
+def _needs_whole(text: str) -> bool:
+    """True if the split pattern may look at a run of white space, or the text holds the mark for signs.
+
+    Up to two line breaks before a word are tokens of their own. Any rare white space counts as a run.
+    """
+    return "  " in text or " \n" in text or "\n " in text or "\n\n\n" in text or text.endswith((" ", "\n\n")) or "\0" in text or any(c in text for c in _OTHER_SPACES)
 
 
 class Encoder:
@@ -78,54 +82,49 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True  # their strings are ordinary text here
         self._lengths = Vocabulary(tokenizer_json).lengths
-        self._kept: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-        self._signs: dict[str, bytes] = {}
 
-    def _encode(self, *texts: str) -> np.ndarray:
-        found = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
+    def _encode(self, texts: list[str]) -> np.ndarray:
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return np.concatenate([np.array(e.ids, "<u4") for e in found])
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode words that stand after a space.
-
-        Signs behind a letter are a token run of their own, so a word with a comma costs no more than a look-up.
-        """
-        if len(self._kept) > _MOST_KEPT:
-            self._older, self._kept = self._kept, {}
-        for word in words & self._older.keys():
-            self._kept[word] = self._older[word]
-        new = words - self._kept.keys()
-        signed = {w: base for w in new if w and w[-1] in _SIGNS and (base := w.rstrip(_SIGNS)) and base[-1].isalpha()}
-        self._encode_words(list((new - signed.keys()) | (set(signed.values()) - self._kept.keys())))
-        for word, base in signed.items():
-            signs = word[len(base) :]
-            if signs not in self._signs:
-                self._signs[signs] = self._encode(signs).tobytes()
-            self._kept[word] = self._kept[base] + self._signs[signs]
-        if len(self._signs) > _MOST_KEPT:
-            self._signs.clear()
-
-    def _encode_words(self, new: list[str]) -> None:
-        """Encode a hundred words in one text, and cut the ids at the words' bytes."""
-        if not new:
-            return
-        ids = self._encode(*(" " + " ".join(new[i : i + 100]) for i in range(0, len(new), 100)))
-        ends = np.cumsum([len(w.encode()) + 1 for w in new])
-        cuts = [0, *(4 * (np.searchsorted(np.cumsum(self._lengths[ids]), ends) + 1)).tolist()]
-        data = ids.tobytes()
-        self._kept.update(zip(new, [data[a:b] for a, b in zip(cuts, cuts[1:])]))
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of distinct words, end to end, and where each word's ids start and how many there are."""
+        marked = pc.starts_with(words, "\0")
+        after_space = pc.invert(pc.or_(marked, pc.starts_with(words, "\n")))
+        placed = pc.binary_join_element_wise(pc.if_else(after_space, " ", ""), pc.replace_substring(words, "\0", "\n"), "")
+        groups = pa.array([*range(0, len(placed), _TOGETHER), len(placed)], pa.int32())
+        ids = self._encode(pc.binary_join(pa.ListArray.from_arrays(groups, placed), "").to_pylist())
+        ends = np.searchsorted(np.cumsum(self._lengths[ids]), np.cumsum(pc.binary_length(placed).to_numpy())) + 1
+        starts = np.concatenate([[0], ends[:-1]]) + marked.to_numpy(zero_copy_only=False)
+        return ids, starts, ends - starts
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [None if _has_space_run(t) else t.split(" ") for t in texts]
-        self._learn({w for ws in words if ws for w in ws[1:]})
-        kept = self._kept.__getitem__
-        return [self._encode(t).tobytes() if ws is None else (self._encode(ws[0]).tobytes() if ws[0] else b"") + b"".join(map(kept, ws[1:])) for t, ws in zip(texts, words)]
+        """The ids of each text; every distinct word of all texts is encoded once.
+
+        Words are cut before single spaces, line breaks, and signs behind a letter. A word after a space
+        is written without it, one after a line break with it, and signs behind a zero byte.
+        """
+        encoded = [self._encode([t]).tobytes() if _needs_whole(t) else None for t in texts]
+        plain = [i for i, ids in enumerate(encoded) if ids is None]
+        if not plain:
+            return encoded
+        # A line break before each text makes its first word like any other; its id is left out again.
+        lines = pa.array([("\n" + texts[i]).replace("\n", " \n")[1:] for i in plain])
+        split = pc.split_pattern(pc.replace_substring_regex(lines, _LETTER_THEN_SIGN, "\\1 \0\\2"), " ")
+        words = split.values.dictionary_encode()
+        ids, starts, sizes = self._encode_words(words.dictionary)
+        at = words.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[at])])
+        ids = ids[np.repeat(starts[at] - ends[:-1], sizes[at]) + np.arange(ends[-1])]
+        cuts = ends[split.offsets.to_numpy()].tolist()
+        for i, start, end in zip(plain, cuts, cuts[1:]):
+            encoded[i] = ids[start + 1 : end].tobytes()
+        return encoded
 
 
 @lru_cache(maxsize=1)
 def encoder_for(tokenizer_json: str) -> Encoder:
-    """The worker's encoder; the words that it knows serve the next task too."""
+    """The worker's encoder, which serves the next task too."""
     return Encoder(tokenizer_json)
 
 
