@@ -6,6 +6,10 @@ transformed text statistics: start from the rows nearest to the group's medians,
 re-estimate from the three quarters of rows with the smallest Mahalanobis distance. A text is
 rejected if its final squared distance exceeds ``CUTOFF``.
 
+A few rows say little about their group, and most of them may be junk. So all rows are fitted first, then
+each language, then each group, and every estimate is drawn towards the wider one, which weighs as much
+as ``WIDER_ROWS`` rows: small groups are judged like their language, large ones by themselves.
+
 Only aggregates leave a task: a group that holds a third of all rows costs one partial row for each
 task. Group estimates are broadcast below a checked number of groups; beyond it they are joined
 with the large groups spread over salted copies.
@@ -13,7 +17,6 @@ with the large groups spread over salted copies.
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -26,10 +29,10 @@ MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 SHARE = 0.75  # of a group's rows that its estimate rests on
 STEPS = 2
 CONSISTENCY = 1.61  # makes the covariance of the nearest three quarters that of a whole normal sample in 3 dimensions
-# Differences of this size never count as outlying by themselves; small groups get wider margins.
-MARGINS = (0.04, 0.08, 0.12)
-SMALL_GROUP = 20
-CUTOFF = 40.0
+MARGINS = (0.04, 0.08, 0.12)  # differences of this size never count as outlying by themselves
+WIDER_ROWS = 50
+CUTOFF = 21.11  # one in 10,000 of the chi-square distribution with 3 degrees of freedom lies above
+LEVELS = ["every", "language", "grp"]  # from wide to narrow
 MOST_BROADCAST_GROUPS = 100_000  # about 15 MB
 SALTS = 32
 PAIRS = list(combinations_with_replacement(range(3), 2))
@@ -60,14 +63,21 @@ def _vector() -> list[Column]:
     return [F.sqrt(F.col("n_symbols") / chars), F.log(chars / words), F.sqrt(F.col("n_repeat_words") / words)]
 
 
-def _with_inverse(estimates: DataFrame) -> DataFrame:
-    """Add ``p00..p22``, the inverse of each group's covariance with its margins, to the group estimates."""
+def _estimates(moments: DataFrame, levels: list[str], wider: DataFrame | None) -> DataFrame:
+    """Centre ``m0..m2``, covariance with margins ``v00..v22`` and its inverse ``p00..p22`` of each group of the last level.
+
+    ``moments`` has the groups' own rows ``n``, centre ``x0..x2`` and covariance ``c00..c22``.
+    """
+    names = [f"m{i}" for i in range(3)] + [f"v{i}{j}" for i, j in PAIRS]
+    own = [F.col(f"x{i}") for i in range(3)] + [CONSISTENCY * F.col(f"c{i}{j}") + (MARGINS[i] ** 2 if i == j else 0) for i, j in PAIRS]
+    if wider is not None:
+        moments = _with_estimates(moments, wider.select(levels[-2], *names), levels[-2])
+        own = [(F.col("n") * x + WIDER_ROWS * F.col(name)) / (F.col("n") + WIDER_ROWS) for x, name in zip(own, names)]
     c = lambda i, j: F.col(f"v{min(i, j)}{max(i, j)}")
     minor = lambda i, j: c((i + 1) % 3, (j + 1) % 3) * c((i + 2) % 3, (j + 2) % 3) - c((i + 1) % 3, (j + 2) % 3) * c((i + 2) % 3, (j + 1) % 3)
-    margin = lambda i: F.lit(MARGINS[i] ** 2) * (1 + SMALL_GROUP / F.col("n"))
-    wide = estimates.select("*", *((CONSISTENCY * F.col(f"c{i}{j}") + (margin(i) if i == j else 0)).alias(f"v{i}{j}") for i, j in PAIRS))
-    wide = wide.withColumn("det", sum(c(0, j) * minor(0, j) for j in range(3)))
-    return wide.select(*estimates.columns, *((minor(i, j) / F.col("det")).alias(f"p{i}{j}") for i, j in PAIRS))
+    found = moments.select(levels[-1], "n", *(x.alias(name) for x, name in zip(own, names)))
+    found = found.withColumn("det", sum(c(0, j) * minor(0, j) for j in range(3)))
+    return found.select(levels[-1], "n", *names, *((minor(i, j) / F.col("det")).alias(f"p{i}{j}") for i, j in PAIRS))
 
 
 def _distance() -> Column:
@@ -76,28 +86,37 @@ def _distance() -> Column:
     return sum((1 if i == j else 2) * d[i] * d[j] * F.col(f"p{i}{j}") for i, j in PAIRS)
 
 
-def _with_estimates(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+def _with_estimates(rows: DataFrame, estimates: DataFrame, level: str = "grp") -> DataFrame:
     """Join each row to its group's estimate; a group without one gets nulls."""
     if estimates.count() <= MOST_BROADCAST_GROUPS:
-        return rows.join(F.broadcast(estimates), "grp", "left")
+        return rows.join(F.broadcast(estimates), level, "left")
     copies = estimates.withColumn("_salt", F.explode(F.array(*map(F.lit, range(SALTS)))))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64("x0", "x1", "x2"), F.lit(SALTS)).cast("int"))
-    return salted.join(copies, ["grp", "_salt"], "left").drop("_salt")
+    return salted.join(copies, [level, "_salt"], "left").drop("_salt")
+
+
+def _fit_level(rows: DataFrame, levels: list[str], wider: DataFrame | None) -> DataFrame:
+    """Estimates of the groups of the last of ``levels``, drawn towards those of the level before."""
+    level = levels[-1]
+    middle = [F.percentile_approx(f"x{i}", 0.5).alias(f"x{i}") for i in range(3)] + [F.lit(0.0).alias(f"c{i}{j}") for i, j in PAIRS]
+    moments = [F.avg(f"x{i}").alias(f"x{i}") for i in range(3)] + [F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i, j in PAIRS]
+    estimates = _estimates(rows.groupBy(levels).agg(F.count("*").alias("n"), *middle), levels, wider).checkpoint()
+    for _ in range(STEPS + 1):
+        near = _with_estimates(rows, estimates, level).select(*rows.columns, _distance().alias("d"))
+        limits = near.groupBy(level).agg(F.percentile_approx("d", SHARE).alias("limit")).checkpoint()
+        inside = _with_estimates(near, limits, level).where("d <= limit")
+        estimates = _estimates(inside.groupBy(levels).agg(F.count("*").alias("n"), *moments), levels, wider).checkpoint()
+    return estimates
 
 
 def fit_groups(measures: DataFrame) -> DataFrame:
-    """Centre ``m0..m2``, covariance ``c00..c22``, its inverse ``p00..p22`` and number of rows ``n`` of each ``grp``."""
+    """Centre ``m0..m2``, covariance ``v00..v22``, its inverse ``p00..p22`` and number of rows ``n`` of each ``grp``."""
     workspace(measures.sparkSession)
-    rows = measures.where(~F.col("base_failed")).select("grp", *(x.alias(f"x{i}") for i, x in enumerate(_vector()))).checkpoint()
-    middle = rows.groupBy("grp").agg(*(F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in range(3))).checkpoint()
-    near = _with_estimates(rows, middle).withColumn("d", reduce(lambda a, b: a + b, (F.pow((F.col(f"x{i}") - F.col(f"m{i}")) / MARGINS[i], F.lit(2)) for i in range(3))))
-    for _ in range(STEPS + 1):
-        near = near.select("grp", "x0", "x1", "x2", "d")
-        limits = near.groupBy("grp").agg(F.percentile_approx("d", SHARE).alias("limit")).checkpoint()
-        inside = _with_estimates(near, limits).where("d <= limit")
-        moments = [F.avg(f"x{i}").alias(f"m{i}") for i in range(3)] + [F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i, j in PAIRS]
-        estimates = _with_inverse(inside.groupBy("grp").agg(F.count("*").alias("n"), *moments)).checkpoint()
-        near = _with_estimates(rows, estimates).withColumn("d", _distance())
+    keys = [F.lit(0).alias("every"), F.struct("grp.lang").alias("language"), "grp"]
+    rows = measures.where(~F.col("base_failed")).select(*keys, *(x.alias(f"x{i}") for i, x in enumerate(_vector()))).checkpoint()
+    estimates = None
+    for n in range(len(LEVELS)):
+        estimates = _fit_level(rows, LEVELS[: n + 1], estimates)
     return estimates
 
 
