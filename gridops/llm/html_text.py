@@ -3,17 +3,19 @@
 Blocks of text are grouped by their path of block-level tags from the root. A path's length ratio is
 its text for each block, its punctuation ratio the punctuation marks for each block; both are smoothed
 over neighbouring blocks, and their product is the path's score. Paragraphs of an article share a path
-and score high together, also the short ones among them; menus and notices score low. The best path
-shows where the content is: everything in its article (or parent) belongs to it, and so does any other
-path above a share of the best score. Navigation, forms, adverts and reader comments never count.
+and score high together, also the short ones among them; menus and notices score low. Every path above a
+share of the best score is content, and so are the headings and lists that stand in one element with
+blocks of such a path. An article or main element raises the score of what it holds, a form or a class
+name such as "comments" lowers it, unless that element holds nearly all of the page's text. Navigation never counts.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,43 +25,59 @@ from gridops.llm.batches import slices, texts_of
 
 THRESHOLD = 0.5  # of the best path's score
 CONTENT = {"article", "main"}
+CONTENT_WEIGHT, NOISE_WEIGHT = 1.25, 0.05
+WRAPPER_SHARE = 0.8  # an element with so much of the page's text is no noise, whatever its name
 BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol option p pre search section select summary table tbody td tfoot th thead title tr ul".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Start tags that end an open element of the same group.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-BOILERPLATE_TAGS = set("aside button dialog fieldset footer form head label menu nav option search select".split())
-BOILERPLATE_NAMES = set("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice pagination popup promo promoted related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+BOILERPLATE_TAGS = set("aside button dialog footer head label menu nav option search select".split())
+NOISE_TAGS = {"fieldset", "form"}
+NOISE_NAMES = set("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice pagination popup promo promoted related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 
 _ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*+"""
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|textarea|svg|object)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+ANCHORS = set("section h1 h2 h3 h4 h5 h6".split())  # their ids repeat the heading's words
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 
-def _is_boilerplate(tag: str, attributes: str, in_content: bool) -> bool:
-    if tag in BOILERPLATE_TAGS or (tag == "header" and not in_content):
+def _is_boilerplate(tag: str, in_content: bool) -> bool:
+    return tag in BOILERPLATE_TAGS or (tag == "header" and not in_content)
+
+
+def _is_noise(tag: str, attributes: str) -> bool:
+    """Whether the element is a form, hidden, or has a name made of nothing but words for noise."""
+    if tag in NOISE_TAGS:
         return True
     if not attributes or tag in ("html", "body"):
         return False
-    names = {part for m in _NAMES.finditer(attributes) for part in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
-    return not names.isdisjoint(BOILERPLATE_NAMES) or bool(_HIDDEN.search(attributes))
+    names = [name for m in _NAMES.finditer(attributes) if m[1].lower() != "id" or tag not in ANCHORS for name in (m[2] or m[3] or m[4] or "").lower().split()]
+    return any(NOISE_NAMES.issuperset(re.split("[_-]+", name)) for name in names) or bool(_HIDDEN.search(attributes))
+
+
+class Block(NamedTuple):
+    path: tuple[str, ...]
+    elements: tuple[int, ...]  # numbers of the open elements, as in ``path``
+    noise: tuple[int, ...]  # those of them that look like noise
+    text: str
 
 
-def blocks_of(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """Path and text of every block outside boilerplate, in page order; white space is one space."""
-    found: list[tuple[tuple[str, ...], str]] = []
-    stack: list[tuple[str, bool]] = []  # open block-level tags, and whether one so far is boilerplate
+def blocks_of(page: str) -> list[Block]:
+    """Every block outside boilerplate, in page order; white space is one space."""
+    found: list[Block] = []
+    stack: list[tuple[str, bool, int, bool]] = []  # open block-level tags, whether one so far is boilerplate, number, noise
     parts: list[str] = []
 
     def end_block() -> None:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text and not (stack and stack[-1][1]):
-                found.append((tuple(t for t, _ in stack), text))
+                found.append(Block(tuple(e[0] for e in stack), tuple(e[2] for e in stack), tuple(e[2] for e in stack if e[3]), text))
             parts.clear()
 
     def close(last: int) -> None:
@@ -74,9 +92,9 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], str]]:
         tag = (m[3] or "").lower()
         if tag == "br":
             parts.append(" ")
-        if tag not in BLOCKS and not (tag in BOILERPLATE_TAGS or tag and _is_boilerplate(tag, m[4], True)) and not (m[2] and any(t == tag for t, _ in stack)):
+        if tag not in BLOCKS and not (tag in BOILERPLATE_TAGS or tag and _is_noise(tag, m[4])) and not (m[2] and any(e[0] == tag for e in stack)):
             continue
-        open_tags = [t for t, _ in stack]
+        open_tags = [e[0] for e in stack]
         if m[2]:
             if tag in open_tags:
                 close(len(open_tags) - open_tags[::-1].index(tag) - 1)
@@ -94,33 +112,40 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], str]]:
                     break
         if tag not in VOID:
             outside = stack[-1][1] if stack else False
-            stack.append((tag, outside or _is_boilerplate(tag, m[4], any(t in CONTENT for t, _ in stack))))
+            stack.append((tag, outside or _is_boilerplate(tag, not CONTENT.isdisjoint(open_tags)), m.start(), _is_noise(tag, m[4])))
     parts.append(page[at:])
     end_block()
     return found
 
 
 def main_text(page: str) -> str:
-    """The article's blocks, one to a line; empty if the page has none."""
+    """The content's blocks, one to a line; empty if the page has none."""
     blocks = blocks_of(page)
     if not blocks:
         return ""
+    held = Counter()
+    for block in blocks:
+        for element in block.noise:
+            held[element] += len(block.text)
+    whole = WRAPPER_SHARE * sum(len(block.text) for block in blocks)
+    keys = [(block.path, any(held[e] < whole for e in block.noise)) for block in blocks]  # path, and whether it is noise
     ratios = defaultdict(lambda: [0, 0, 0])
-    for path, text in blocks:
-        for i, n in enumerate((1, len(text), len(_PUNCTUATION.findall(text)))):
-            ratios[path][i] += n
-    raw = [(ratios[p][1] / ratios[p][0], ratios[p][2] / ratios[p][0]) for p, _ in blocks]
+    for key, block in zip(keys, blocks):
+        for i, n in enumerate((1, len(block.text), len(_PUNCTUATION.findall(block.text)))):
+            ratios[key][i] += n
+    raw = [(ratios[k][1] / ratios[k][0], ratios[k][2] / ratios[k][0]) for k in keys]
     padded = [raw[0], *raw, raw[-1]]
     smooth = [[(a + 2 * b + c) / 4 for a, b, c in zip(*three)] for three in zip(padded, padded[1:], padded[2:])]
-    scores: dict[tuple[str, ...], float] = defaultdict(float)
-    for (path, _), (length, marks) in zip(blocks, smooth):
-        scores[path] += length * (1 + marks) / ratios[path][0]
-    in_article = [p for p in scores if not CONTENT.isdisjoint(p)]
-    best = max(in_article or scores, key=lambda p: (scores[p] * ratios[p][0], p))
-    inner = [i for i, t in enumerate(best) if t in CONTENT]
-    home = best[: inner[-1] + 1] if inner else best[:-1]
-    chosen = {p for p in scores if p[: len(home)] == home or (not in_article and scores[p] >= THRESHOLD * scores[best])}
-    return "\n".join(text for path, text in blocks if path in chosen)
+    scores: dict[tuple[tuple[str, ...], bool], float] = defaultdict(float)
+    for key, (length, marks) in zip(keys, smooth):
+        weight = (1 if CONTENT.isdisjoint(key[0]) else CONTENT_WEIGHT) * (NOISE_WEIGHT if key[1] else 1)
+        scores[key] += weight * length * (1 + marks) / ratios[key][0]
+    best = max(scores, key=lambda k: (scores[k] * ratios[k][0], k))
+    chosen = {k for k in scores if scores[k] >= THRESHOLD * scores[best]}
+    # The body holds everything, so only the best path may stand for it.
+    homes = {block.elements[-2] for key, block in zip(keys, blocks) if len(key[0]) > 1 and (key == best or (key in chosen and key[0][-2] != "body"))}
+    is_content = lambda key, block: key in chosen or (key[1] <= best[1] and not homes.isdisjoint(block.elements))
+    return "\n".join(block.text for key, block in zip(keys, blocks) if is_content(key, block))
 
 
 def extract_text(pages: DataFrame, markup: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
