@@ -1,7 +1,7 @@
 """Licence scan: exact set-similarity join of text blocks with licence templates, natively in Spark.
 
 A block is a run of as many words as the template has. It matches if it holds at least ``SHARE`` of
-the template's distinct words. Template words are put in global order, rarest in the corpus first. A
+the template's distinct words, among them all that tell the licence from others. Template words are put in global order, rarest in the corpus first. A
 matching block must hold one of the template's first ``size - needed + 1`` words (prefix filter), so
 only places near such a word are looked at, which most texts don't have at all. Around each place, the
 words not rarer than the one found must suffice (positional filter), and only then are blocks compared
@@ -39,6 +39,9 @@ TEMPLATES = [
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 ]
 
+# Words that tell a licence from others with the same wording; a block must hold those of its template.
+NAMES = {"2", "apache", "cc", "general", "gnu", "mit", "mozilla", "nc"}
+
 
 def template_words(text: str) -> list[str]:
     return [w for w in re.split(SEPARATORS, text.lower()) if w]
@@ -72,7 +75,9 @@ def _containment(words: Column, template: str, order: list[str], share: float) -
     enough = lambda i: reduce(lambda a, b: a | b, ((F.get(words, i) == w) & (common(i - length + 1, F.lit(2 * length - 1), ranked[n:]) >= needed) for n, w in enumerate(prefix)))
     places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(words, i).isin(prefix))
     starts = F.array_distinct(F.flatten(F.transform(F.filter(places, enough), lambda i: F.sequence(F.greatest(i - length + 1, F.lit(0)), i))))
-    best = F.coalesce(F.array_max(F.transform(starts, lambda s: common(s, F.lit(length), ranked))), F.lit(0))
+    names = [w for w in ranked if w in NAMES]
+    named = F.filter(starts, lambda s: common(s, F.lit(length), names) == len(names)) if names else starts
+    best = F.coalesce(F.array_max(F.transform(named, lambda s: common(s, F.lit(length), ranked))), F.lit(0))
     return prefix, bind(best, lambda b: F.when(b >= needed, b / F.lit(float(len(ranked)))).otherwise(0.0))
 
 
