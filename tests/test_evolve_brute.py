@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import brute
 import pytest
-from conftest import data_root
+from comparisons import data_root
 from pyspark.sql import functions as F
 
 from gridops.plans import evolve, windows

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import assert_matches_sql, data_root, duck
+from comparisons import assert_matches_sql, data_root, duck
 
 from gridops.plans import boards, evolve, marks, targets, windows
 from gridops.plans import events as ev

@@ -6,7 +6,7 @@ from pathlib import Path
 from urllib.parse import unquote
 
 import pytest
-from conftest import data_root
+from comparisons import data_root
 from pyspark.sql import functions as F
 
 from gridops.functions import Bounds, Rule

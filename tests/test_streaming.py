@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from conftest import data_root
+from comparisons import data_root
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
