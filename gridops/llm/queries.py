@@ -20,6 +20,8 @@ from gridops.llm.packing import pack, token_pieces
 from gridops.llm.quality_classifier import fit_quality, with_statistics
 from gridops.llm.secrets import KINDS, scan, spans_text
 from gridops.llm.simhash import near_duplicates
+from gridops.llm.token_alignment import token_overlaps
+from gridops.llm.token_counts import count_tokens
 from gridops.llm.toxicity import fit_toxicity
 from gridops.llm.vector_search import top_k
 from gridops.session import workspace
@@ -31,9 +33,9 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def tokenizer_json() -> str:
-    """The byte-level vocabulary of about 50,000 ids, 1.5 MB."""
-    return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+def tokenizer_json(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer file of a few MB; by default the byte-level vocabulary of about 50,000 ids."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -109,3 +111,14 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = fit_toxicity(docs, table(spark, sf_dir, "labels"), folds=4, held_out=2)
     scored = docs.select("doc_id", (remainder("doc_id", 4) == 2).alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= CUT).cast("int"))
+
+
+def document_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How byte-level tokens and sentence pieces overlap in every document."""
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    return token_overlaps(table(spark, sf_dir, "documents"), tokenizer_json(), model)
+
+
+def document_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes and lower-case word tokens of every document, and whether it exceeds a context of 2048."""
+    return count_tokens(table(spark, sf_dir, "documents"), tokenizer_json("word_bpe_49k.json"), limit=2048)
