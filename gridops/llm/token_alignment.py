@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -58,11 +59,11 @@ class PieceVocabulary:
             return found
         split = pc.split_pattern(pa.array([texts[i] for i in plain], pa.string()), " ")
         words = split.flatten().dictionary_encode()
-        ids = [np.array(x, np.int64) for x in self._model.encode(words.dictionary.to_pylist(), num_threads=1)]
-        sizes = np.array([len(x) for x in ids], np.int64)
+        ids = self._model.encode(words.dictionary.to_pylist(), num_threads=1)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         starts, at = np.cumsum(sizes) - sizes, words.indices.to_numpy()
         ends = np.concatenate([[0], np.cumsum(sizes[at])])
-        joined = np.concatenate(ids)[np.repeat(starts[at] - ends[:-1], sizes[at]) + np.arange(ends[-1])]
+        joined = np.fromiter(chain.from_iterable(ids), np.int64, sizes.sum())[np.repeat(starts[at] - ends[:-1], sizes[at]) + np.arange(ends[-1])]
         cuts = ends[np.cumsum([0, *pc.list_value_length(split).to_pylist()])]
         for i, start, end in zip(plain, cuts, cuts[1:]):
             found[i] = joined[start:end]

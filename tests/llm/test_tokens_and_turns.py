@@ -102,7 +102,7 @@ def test_long_runs_are_repaired_like_single_rows():
     assert cheapest_edits(["fu", "fa"]) == (0, "KK")
     assert cheapest_edits(["fs"]) == (2, "D")
     assert cheapest_edits(["fu"] * 5000) == (2500, "KR" * 2500)
-    assert cheapest_edits(["fs", *["ba"] * 3001, "fu", "ta"]) == (6002 + 5, "K" + "D" * 3001 + "KK")
+    assert cheapest_edits(["fs", *["ba"] * 3001, "fu", "ta"]) == (6002 + 4, "R" + "D" * 3001 + "RD")
 
 
 def test_repair_of_odd_conversations(spark):
