@@ -18,7 +18,7 @@ from gridops.operators import PassRunner, reconcile, sorted_cells, state_histogr
 from gridops.operators.passes import density_pass, inputs_digest
 from gridops.plans.inputs import BOARD_CTE, KEYS, BoardInputs, board_inputs, normalised
 from gridops.plans.output import table_folder
-from gridops.session import new_run_dir, workspace
+from gridops.session import DEFAULT_BROADCAST_ROWS, join_parameters, new_run_dir, workspace
 from gridops.storage import claim_folder, replace_table, write_once
 
 CYCLE_PASSES = 50
@@ -214,7 +214,8 @@ def cycle_detect(
         running = boards.join(reduce(DataFrame.unionByName, settled).select(*KEYS), KEYS, "left_anti")
         if running_count == 0:
             break
-        state = state.join(running, KEYS, "left_semi")
+        few = running_count <= DEFAULT_BROADCAST_ROWS
+        state = join_parameters(state, F.broadcast(running) if few else running, KEYS, few, "left_semi")
     last = state.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
     unsettled = running.join(last, KEYS, "left").select(
         *KEYS,

@@ -84,12 +84,14 @@ def join_parameters(rows: DataFrame, params: DataFrame, keys: list[str], broadca
     """Join one parameter row per key to ``rows``.
 
     Without a broadcast, a key's rows are dealt over ``SALTS`` partitions by a
-    hash of the row, and each parameter row is repeated for all of them. What
-    groups by finer keys afterwards has to shuffle again, so the rows of one
-    busy key never stay together.
+    hash of their coordinates (of all columns, if they have none, so that no
+    more columns are read than the caller uses), and each parameter row is
+    repeated for all of them. What groups by finer keys afterwards has to
+    shuffle again, so the rows of one busy key never stay together.
     """
     if broadcast:
         return rows.join(params, keys, how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int"))
+    spread = [c for c in ("r", "c") if c in rows.columns] or rows.columns
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(SALTS)).cast("int"))
     copies = params.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

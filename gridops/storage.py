@@ -2,7 +2,7 @@
 
 A table is a folder that holds one sub-folder for each write. Readers take the last one that
 committed, so a rerun replaces the table in one step and a stopped run leaves the earlier version
-in use. Old versions stay until their owner removes them.
+in use. Old versions stay until their owner removes them; ``ReplacedTable`` does so for its own.
 """
 
 from __future__ import annotations
@@ -25,13 +25,21 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
 
 
+def _is_finished(spark: SparkSession, path: str) -> bool:
+    fs, marker = hadoop_path(spark, f"{path}/_SUCCESS")
+    return fs.exists(marker)
+
+
 def committed_version(spark: SparkSession, folder: str) -> str | None:
     """The last sub-folder of ``folder`` that a finished Spark write left (``_SUCCESS``)."""
-    for name in reversed(child_names(spark, folder)):
-        fs, marker = hadoop_path(spark, f"{folder}/{name}/_SUCCESS")
-        if fs.exists(marker):
-            return f"{folder}/{name}"
-    return None
+    paths = (f"{folder}/{name}" for name in reversed(child_names(spark, folder)))
+    return next((path for path in paths if _is_finished(spark, path)), None)
+
+
+def committed_versions(spark: SparkSession, folder: str) -> list[str]:
+    """All sub-folders of ``folder`` that a finished Spark write left, the oldest first."""
+    paths = (f"{folder}/{name}" for name in child_names(spark, folder))
+    return [path for path in paths if _is_finished(spark, path)]
 
 
 def new_version(spark: SparkSession, folder: str) -> str:
@@ -55,6 +63,26 @@ def replace_table(df: DataFrame, folder: str, partition_by: Sequence[str] = (),
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+class ReplacedTable:
+    """A table that one run replaces again and again, keeping its last few versions.
+
+    The run removes only versions that it wrote itself; what earlier runs left stays. A reader that has just
+    looked up the table can finish, since ``keep`` versions are always there.
+    """
+
+    def __init__(self, folder: str, keep: int = 3):
+        self.folder, self.keep = folder, keep
+        self._written: list[str] = []
+
+    def replace(self, df: DataFrame) -> None:
+        path = new_version(df.sparkSession, self.folder)
+        df.write.parquet(path)
+        self._written.append(path)
+        while len(self._written) > self.keep:
+            fs, old = hadoop_path(df.sparkSession, self._written.pop(0))
+            fs.delete(old, True)
+
+
 def write_once(df: DataFrame, folder: str) -> DataFrame:
     """The table ``folder`` if an earlier run finished it, else ``df`` written there."""
     path = committed_version(df.sparkSession, folder)
