@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from pathlib import Path
 
@@ -25,11 +26,13 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def as_rows(df) -> list[tuple]:
-    """Rows of a pandas frame as sorted tuples of strings, floats rounded."""
+    """Rows of a pandas frame as sorted tuples of strings, floats rounded, dates as timestamps."""
     frame = df.copy()
     for col in frame.columns:
         if frame[col].dtype.kind == "f":
             frame[col] = frame[col].round(9)
+        elif len(frame) and type(frame[col].iloc[0]) is dt.date:
+            frame[col] = frame[col].astype("datetime64[us]")
     return sorted(tuple(str(v) for v in row) for row in frame.itertuples(index=False))
 
 
