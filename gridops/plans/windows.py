@@ -104,6 +104,14 @@ WINDOW_CELLS_SQL = (
 SELECT w.window_id, x.board_id, x.r, x.c
 FROM wx w JOIN cells x ON x.board_id = w.board_id AND x.r BETWEEN w.r_from AND w.r_to AND x.c BETWEEN w.c_from AND w.c_to"""
 )
+WINDOW_COUNTS_SQL = (
+    BOARD_CTE
+    + _WINDOW_CTE
+    + """
+SELECT w.window_id, w.board_id, count(x.r) AS active
+FROM wx w LEFT JOIN cells x ON x.board_id = w.board_id AND x.r BETWEEN w.r_from AND w.r_to AND x.c BETWEEN w.c_from AND w.c_to
+GROUP BY w.window_id, w.board_id"""
+)
 WINDOW_DENSITY_SQL = (
     BOARD_CTE
     + _WINDOW_CTE

@@ -95,8 +95,12 @@ def _start_counts(spark: SparkSession, counts: DataFrame, spine: DataFrame, tabl
 
     def put_in(changed: DataFrame, batch_id: int) -> None:
         before = spark.read.schema(schema).parquet(committed_version(spark, table_path)).withColumnRenamed("active", "before")
-        known = spine.join(before, keys, "left").join(changed.select(*keys, "active"), keys, "left")
+        # Counted first: a join may stop reading early, and then parts of the stream's state would not be committed.
+        changed = changed.select(*keys, "active").persist()
+        changed.count()
+        known = spine.join(before, keys, "left").join(changed, keys, "left")
         table.replace(known.select(*keys, F.coalesce("active", "before", zero).cast("bigint").alias("active")))
+        changed.unpersist()
 
     if committed_version(spark, table_path) is None:
         table.replace(spine.withColumn("active", zero.cast("bigint")))
