@@ -109,7 +109,7 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document by two language models; a quarter of the documents is never learned from."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")
     model = fit_toxicity(docs, table(spark, sf_dir, "labels"), folds=4, held_out=2)
-    scored = docs.select("doc_id", (remainder("doc_id", 4) == 2).alias("held_out"), model.score(F.col("text")).alias("score"))
+    scored = model.score(docs).select("doc_id", (remainder("doc_id", 4) == 2).alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= CUT).cast("int"))
 
 
