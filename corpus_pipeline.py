@@ -21,9 +21,12 @@ from gridops.session import new_run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity models, fitted on these documents' labels, find ordinary."""
-    model = fit_toxicity(docs, queries.table(spark, sf_dir, "labels"))
-    return docs.where(model.score(F.col("text")) < queries.CUT)
+    """Documents that the toxicity models, fitted on all labels of these documents, find ordinary.
+
+    A null or empty text counts as ordinary unless most labelled texts are toxic; repeated rows are judged alike.
+    """
+    model = fit_toxicity(docs, queries.table(spark, sf_dir, "labels"), held_out=None)
+    return model.score(docs, into="_toxicity").where(F.col("_toxicity") < queries.CUT).select(*docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
