@@ -201,7 +201,11 @@ def with_evidence(docs: DataFrame, table: DataFrame, text: str, into: str, most:
     if table.count() > most:
         return joined_evidence(docs, table, text, into)
     small = RatioTable(table.toPandas())
-    run = lambda texts: pd.Series(list(text_evidence(pa.array(texts, pa.string()), small)))
+
+    def run(texts: pd.Series) -> pd.Series:
+        rows = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+        return pd.Series([row for part in slices([rows], 0) for row in text_evidence(part.column(0), small)])
+
     return docs.withColumn(into, F.pandas_udf(run, "array<double>")(text))
 
 
