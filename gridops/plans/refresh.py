@@ -22,7 +22,7 @@ from gridops.plans.output import table_folder
 from gridops.session import bounded_broadcast, join_parameters, new_run_dir, workspace
 from gridops.storage import child_names, committed_versions
 
-# Marks that arrived from here on are late: the last regular delivery ended with the day before.
+# Marks that arrived from here on count as late, unless the caller names another time.
 LATE_FROM = dt.datetime(2026, 3, 29)
 PARAMETERS = [*BOUND_COLUMNS, *RULE_COLUMNS, "passes"]
 LAYER_SCHEMA = "board_id bigint, layer int, digest string, r bigint, c bigint"
