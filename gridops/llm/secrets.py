@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,28 +93,32 @@ def spans_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", name(s["kind"]), s["start"], s["end"])), ",")
 
 
+def mask_spans(text: str, starts: Iterable[int], ends: Iterable[int], mark: str) -> str:
+    """``text`` with each span, or run of overlapping spans, replaced by ``mark``; starts are sorted."""
+    pieces, at = [], 0
+    for start, end in zip(starts, ends):
+        if start >= at:
+            pieces += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*pieces, text[at:]])
+
+
 def redact(docs: DataFrame, key: str = "doc_id", text: str = "text", owner: str = "source", mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; all columns and rows stay.
 
     Rows are matched to their spans by key and text hash, so repeated keys do no harm. Only texts that
-    could hold a secret are shuffled.
+    could hold a secret are shuffled. Null and empty texts stay as they are.
     """
+
+    @F.pandas_udf("string")
+    def masked(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else mask_spans(t, a, b, mark) for t, a, b in zip(texts, starts, ends)], dtype=object)
+
     same = (F.col(key), F.xxhash64(text))
     found = scan(docs.select(F.struct(*same).alias("id"), text, owner), "id", text, owner).where(F.size("spans") > 0)
     found = found.select(F.col("id").getField(key).alias("_key"), F.col("id").getField("col2").alias("_hash"), F.col("spans").alias("_spans")).dropDuplicates(["_key", "_hash"]).checkpoint()
     suspect = F.coalesce(F.col(text).rlike(_SUSPECT), F.lit(False))
     clean, docs = docs.where(~suspect), docs.where(suspect)
     joined = docs.join(found, docs[key].eqNullSafe(found["_key"]) & (F.xxhash64(docs[text]) == found["_hash"]), "left")
-    start = lambda s: s["start"]
-    cut = F.aggregate(
-        "_spans",
-        F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at")),
-        lambda a, s: F.when(s["end"] <= a["at"], a).otherwise(
-            F.struct(
-                F.concat(a["done"], F.when(start(s) >= a["at"], F.concat(F.substring(F.col(text), (a["at"] + 1).cast("int"), (start(s) - a["at"]).cast("int")), F.lit(mark))).otherwise("")).alias("done"),
-                s["end"].alias("at"),
-            )
-        ),
-        lambda a: F.concat(a["done"], F.substring(F.col(text), (a["at"] + 1).cast("int"), F.lit(2**31 - 1))),
-    )
-    return joined.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(cut)).select(*clean.columns).union(clean)
+    held = F.when(F.col("_spans").isNotNull(), F.col(text))  # other texts need no trip to Python
+    return joined.withColumn(text, F.coalesce(masked(held, "_spans.start", "_spans.end"), text)).select(*clean.columns).union(clean)
