@@ -171,6 +171,17 @@ def near_links(distinct: DataFrame, radius: int = 4) -> DataFrame:
     return rows.repartition("shard", "cell").sortWithinPartitions("shard", "cell").mapInArrow(lambda batches: _links(batches, radius), "a long, b long")
 
 
+def _join_classes(rows: DataFrame, classes: DataFrame, key: str) -> DataFrame:
+    """Join each row to the one row of ``classes`` with its ``key``; both are stored tables.
+
+    A group of copies may hold a third of all rows. Fewer than a thousand keys can hold more than a
+    thousandth of the rows each, so their classes are broadcast and the rows stay where they are.
+    """
+    busy = F.broadcast(rows.groupBy(key).count().where(F.col("count") * 1000 > rows.count()).select(key).checkpoint())
+    large = rows.join(F.broadcast(classes.join(busy, key, "left_semi")), key)
+    return large.union(rows.join(busy, key, "left_anti").join(classes, key))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4, radius: int = 4) -> DataFrame:
     """``key``, ``fingerprint`` (16 hex digits) and ``component_id`` for every row of ``docs``.
 
@@ -182,19 +193,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     marked = fingerprints(docs, key, text, words).withColumnRenamed(key, "key").checkpoint()
     classes = marked.groupBy("fp").agg(F.min("key").alias("least")).checkpoint()
     roots = connected_components(near_links(classes.select("fp"), radius)).withColumnRenamed("node", "fp")
-    joined = classes.join(roots, "fp")
-    least = joined.groupBy("root").agg(F.min("least").alias("component_id"))
-    linked = joined.join(least, "root").select("fp", "component_id")
-    known = classes.join(linked, "fp", "left").select("fp", F.coalesce("component_id", "least").alias("component_id"))
-    return marked.join(known, "fp").select(F.col("key").alias(key), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    joined = classes.join(roots, "fp").checkpoint()
+    least = joined.groupBy("root").agg(F.min("least").alias("component_id")).checkpoint()
+    linked = _join_classes(joined, least, "root").select("fp", "component_id")
+    known = classes.join(linked, "fp", "left").select("fp", F.coalesce("component_id", "least").alias("component_id")).checkpoint()
+    return _join_classes(marked, known, "fp").select(F.col("key").alias(key), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` with one document of each class of near copies, the one with the smallest key.
 
-    Rows that share a key count as one document. Rows without a key can't be told apart and all stay.
+    Rows are told apart by key and text, so different texts that share a key, or have none, are different
+    documents. A row without a key stays only if no near copy has one. Texts without words are one class.
     """
-    classes = near_duplicates(docs, key, text, words, radius).where(F.col(key).isNotNull())
-    copies = classes.groupBy(key).agg(F.max(F.col(key) == F.col("component_id")).alias("first")).where("not first").select(key)
-    first = docs.where(F.col(key).isNotNull()).join(copies, key, "left_anti").dropDuplicates([key])
-    return first.select(*docs.columns).union(docs.where(F.col(key).isNull()))
+    own = F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.xxhash64(text).alias("hash"))
+    classes = near_duplicates(docs.select(own.alias("own"), F.col(text).alias("text")), "own", "text", words, radius)
+    copies = classes.where(F.col("own") != F.col("component_id")).select("own").distinct()
+    rows = docs.select(own.alias("own"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    return rows.join(copies, "own", "left_anti").dropDuplicates(["own"]).select("row.*")
