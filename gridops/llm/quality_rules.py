@@ -2,9 +2,10 @@
 
 Fixed rules reject very short and very repetitive texts. For the rest, each group (language and
 source) gets a minimum-covariance-determinant estimate of centre and covariance of a vector of
-transformed text statistics: start from the rows nearest to the group's medians, then repeatedly
-re-estimate from the three quarters of rows with the smallest Mahalanobis distance. A text is
-rejected if its final squared distance exceeds ``CUTOFF``.
+transformed text statistics: start from several points of the group (its quartiles), repeatedly
+re-estimate from the ``SHARE`` of rows with the smallest Mahalanobis distance, and keep the start whose
+covariance ends with the smallest determinant. So up to a third of a group may be junk. A text is
+rejected if its squared distance from that estimate exceeds ``CUTOFF``.
 
 A few rows say little about their group, and most of them may be junk. So all rows are fitted first, then
 each language, then each group, and every estimate is drawn towards the wider one, which weighs as much
@@ -23,12 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridops.llm.statistics import count_chars, repeated_lines, repeated_words, words_of
-from gridops.session import workspace
+from gridops.session import new_run_dir, workspace
 
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
-SHARE = 0.75  # of a group's rows that its estimate rests on
+SHARE = 0.6  # of a group's rows that its estimate rests on
+STARTS = (0.25, 0.5, 0.75)  # quantiles of all statistics that the search starts from
 STEPS = 2
-CONSISTENCY = 1.61  # makes the covariance of the nearest three quarters that of a whole normal sample in 3 dimensions
+CONSISTENCY = 2.06  # makes the covariance of the nearest three fifths that of a whole normal sample in 3 dimensions
 MARGINS = (0.04, 0.08, 0.12)  # differences of this size never count as outlying by themselves
 WIDER_ROWS = 50
 CUTOFF = 21.11  # one in 10,000 of the chi-square distribution with 3 degrees of freedom lies above
@@ -64,20 +66,21 @@ def _vector() -> list[Column]:
 
 
 def _estimates(moments: DataFrame, levels: list[str], wider: DataFrame | None) -> DataFrame:
-    """Centre ``m0..m2``, covariance with margins ``v00..v22`` and its inverse ``p00..p22`` of each group of the last level.
+    """Centre ``m0..m2``, covariance with margins ``v00..v22``, its determinant ``det`` and inverse ``p00..p22``.
 
-    ``moments`` has the groups' own rows ``n``, centre ``x0..x2`` and covariance ``c00..c22``.
+    One row for each group of the last level and each ``start``; ``moments`` has their own rows ``n``, centre
+    ``x0..x2`` and covariance ``c00..c22``.
     """
     names = [f"m{i}" for i in range(3)] + [f"v{i}{j}" for i, j in PAIRS]
     own = [F.col(f"x{i}") for i in range(3)] + [CONSISTENCY * F.col(f"c{i}{j}") + (MARGINS[i] ** 2 if i == j else 0) for i, j in PAIRS]
     if wider is not None:
-        moments = _with_estimates(moments, wider.select(levels[-2], *names), levels[-2])
+        moments = _with_estimates(moments, wider.select(levels[-2], *names), [levels[-2]])
         own = [(F.col("n") * x + WIDER_ROWS * F.col(name)) / (F.col("n") + WIDER_ROWS) for x, name in zip(own, names)]
     c = lambda i, j: F.col(f"v{min(i, j)}{max(i, j)}")
     minor = lambda i, j: c((i + 1) % 3, (j + 1) % 3) * c((i + 2) % 3, (j + 2) % 3) - c((i + 1) % 3, (j + 2) % 3) * c((i + 2) % 3, (j + 1) % 3)
-    found = moments.select(levels[-1], "n", *(x.alias(name) for x, name in zip(own, names)))
+    found = moments.select(levels[-1], "start", "n", *(x.alias(name) for x, name in zip(own, names)))
     found = found.withColumn("det", sum(c(0, j) * minor(0, j) for j in range(3)))
-    return found.select(levels[-1], "n", *names, *((minor(i, j) / F.col("det")).alias(f"p{i}{j}") for i, j in PAIRS))
+    return found.select(levels[-1], "start", "n", "det", *names, *((minor(i, j) / F.col("det")).alias(f"p{i}{j}") for i, j in PAIRS))
 
 
 def _distance() -> Column:
@@ -86,27 +89,31 @@ def _distance() -> Column:
     return sum((1 if i == j else 2) * d[i] * d[j] * F.col(f"p{i}{j}") for i, j in PAIRS)
 
 
-def _with_estimates(rows: DataFrame, estimates: DataFrame, level: str = "grp") -> DataFrame:
-    """Join each row to its group's estimate; a group without one gets nulls."""
+def _with_estimates(rows: DataFrame, estimates: DataFrame, keys: list[str]) -> DataFrame:
+    """Join each row to the estimates of its group; a group without one gets nulls."""
     if estimates.count() <= MOST_BROADCAST_GROUPS:
-        return rows.join(F.broadcast(estimates), level, "left")
+        return rows.join(F.broadcast(estimates), keys, "left")
     copies = estimates.withColumn("_salt", F.explode(F.array(*map(F.lit, range(SALTS)))))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64("x0", "x1", "x2"), F.lit(SALTS)).cast("int"))
-    return salted.join(copies, [level, "_salt"], "left").drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
 def _fit_level(rows: DataFrame, levels: list[str], wider: DataFrame | None) -> DataFrame:
     """Estimates of the groups of the last of ``levels``, drawn towards those of the level before."""
     level = levels[-1]
-    middle = [F.percentile_approx(f"x{i}", 0.5).alias(f"x{i}") for i in range(3)] + [F.lit(0.0).alias(f"c{i}{j}") for i, j in PAIRS]
+    quantiles = [F.percentile_approx(f"x{i}", list(STARTS)).alias(f"q{i}") for i in range(3)]
+    points = rows.groupBy(levels).agg(F.count("*").alias("n"), *quantiles).withColumn("start", F.explode(F.array(*map(F.lit, range(len(STARTS))))))
+    points = points.select(*levels, "start", "n", *(F.get(f"q{i}", "start").alias(f"x{i}") for i in range(3)), *(F.lit(0.0).alias(f"c{i}{j}") for i, j in PAIRS))
     moments = [F.avg(f"x{i}").alias(f"x{i}") for i in range(3)] + [F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i, j in PAIRS]
-    estimates = _estimates(rows.groupBy(levels).agg(F.count("*").alias("n"), *middle), levels, wider).checkpoint()
+    estimates = _estimates(points, levels, wider).checkpoint()
     for _ in range(STEPS + 1):
-        near = _with_estimates(rows, estimates, level).select(*rows.columns, _distance().alias("d"))
-        limits = near.groupBy(level).agg(F.percentile_approx("d", SHARE).alias("limit")).checkpoint()
-        inside = _with_estimates(near, limits, level).where("d <= limit")
-        estimates = _estimates(inside.groupBy(levels).agg(F.count("*").alias("n"), *moments), levels, wider).checkpoint()
-    return estimates
+        near = _with_estimates(rows, estimates, [level]).select(*rows.columns, "start", _distance().alias("d"))
+        limits = near.groupBy(level, "start").agg(F.percentile_approx("d", SHARE).alias("limit")).checkpoint()
+        inside = _with_estimates(near, limits, [level, "start"]).where("d <= limit")
+        estimates = _estimates(inside.groupBy(*levels, "start").agg(F.count("*").alias("n"), *moments), levels, wider).checkpoint()
+    others = [c for c in estimates.columns if c not in (level, "det", "start")]
+    tightest = estimates.groupBy(level).agg(F.min(F.struct("det", "start", *others)).alias("best"))
+    return tightest.select(level, *(f"best.{c}" for c in others)).checkpoint()
 
 
 def fit_groups(measures: DataFrame) -> DataFrame:
@@ -121,16 +128,19 @@ def fit_groups(measures: DataFrame) -> DataFrame:
 
 
 def judge(measures: DataFrame, estimates: DataFrame) -> DataFrame:
-    """``measures`` with ``distance`` (squared) and ``kept``; base failures are never kept."""
+    """``measures`` with ``distance`` (squared) and ``kept``; base failures are never kept.
+
+    ``measures`` should be stored, or every text is counted again.
+    """
     rows = measures.select("*", *(x.alias(f"x{i}") for i, x in enumerate(_vector())))
-    judged = _with_estimates(rows, estimates).withColumn("distance", _distance())
-    # One sum, not a conjunction: a filter on part of it would move below the join and count every text twice.
-    kept = F.coalesce("distance", F.lit(0.0)) + F.col("base_failed").cast("double") * 1e12 <= CUTOFF
+    judged = _with_estimates(rows, estimates, ["grp"]).withColumn("distance", _distance())
+    kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF)
     return judged.select(*measures.columns, "distance", kept.alias("kept"))
 
 
 def apply_rules(docs: DataFrame) -> DataFrame:
     """The rows and columns of ``docs`` that pass all rules. Null texts count as empty and fail; repeated rows stay."""
-    workspace(docs.sparkSession)
-    fitted = text_measures(docs.select("text", "lang", "source")).drop("row").checkpoint()  # or each use would count all texts again
-    return judge(text_measures(docs), fit_groups(fitted)).where("kept").select("row.*")
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "quality_rules")
+    text_measures(docs).write.parquet(folder)  # with the texts, so that each is counted once
+    measures = spark.read.parquet(folder)
+    return judge(measures, fit_groups(measures)).where("kept").select("row.*")

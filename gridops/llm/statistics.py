@@ -34,8 +34,9 @@ def repeated_lines(text: Column) -> Column:
 def repeated_words(words: Column) -> Column:
     """Words in windows of three that occur twice or more, the first occurrence included.
 
-    Each window is one long: the upper bits of its hash, then its place. Sorting brings equal windows
-    together, so the cost is that of a sort, also for very long and very repetitive texts.
+    Each window is one long: the lower bits of its hash, then its place. Sorting brings equal windows
+    together, so the cost is that of a sort, also for very long and very repetitive texts. Windows that
+    agree in these bits are compared by their whole hashes.
     """
     shift = lambda name, x, by: F.call_function(name, x, by)
     place_bits = lambda w: F.length(F.bin(F.size(w).cast("long")))
@@ -43,12 +44,17 @@ def repeated_words(words: Column) -> Column:
     def windows(w: Column) -> Column:
         window = lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2))
         keys = F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: shift("shiftleft", window(i), place_bits(w)).bitwiseOR(i.cast("long")))
-        return bind(F.sort_array(keys), lambda k: covered(k, place_bits(w)))
+        place = lambda key: key.bitwiseAND(shift("shiftleft", F.lit(1).cast("long"), place_bits(w)) - 1).cast("int")
+        maybe = bind(F.sort_array(keys), lambda k: again(k, lambda x: shift("shiftright", x, place_bits(w))))
+        hashed = F.transform(maybe, lambda x: F.struct(window(place(x)).alias("hash"), place(x).alias("place")))
+        return covered(bind(F.sort_array(hashed), lambda k: again(k, lambda x: x["hash"])))
 
-    def covered(keys: Column, bits: Column) -> Column:
-        same = lambda a, b: F.coalesce(shift("shiftright", a, bits) == shift("shiftright", b, bits), F.lit(False))
-        again = F.filter(keys, lambda x, i: same(x, F.get(keys, i - 1)) | same(x, F.get(keys, i + 1)))
-        places = F.array_sort(F.transform(again, lambda x: x.bitwiseAND(shift("shiftleft", F.lit(1).cast("long"), bits) - 1)))
+    def again(keys: Column, value: Callable[[Column], Column]) -> Column:
+        same = lambda a, b: F.coalesce(value(a) == value(b), F.lit(False))
+        return F.filter(keys, lambda x, i: same(x, F.get(keys, i - 1)) | same(x, F.get(keys, i + 1)))
+
+    def covered(found: Column) -> Column:
+        places = F.array_sort(F.transform(found, lambda x: x["place"].cast("long")))
         start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end"))
         step = lambda a, p: F.struct((a["n"] + p + 3 - F.greatest(p, a["end"])).alias("n"), (p + 3).alias("end"))
         return F.aggregate(places, start, step, lambda a: a["n"])
