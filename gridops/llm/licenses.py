@@ -1,11 +1,11 @@
 """Licence scan: exact set-similarity join of text blocks with licence templates, natively in Spark.
 
 A block is a run of as many words as the template has. It matches if it holds at least ``SHARE`` of
-the template's distinct words, among them all that tell the licence from others. Template words are put in global order, rarest in the corpus first. A
-matching block must hold one of the template's first ``size - needed + 1`` words (prefix filter), so
+the template's distinct words, among them all that tell the licence from others (``NAMES``). Template
+words are put in global order, rarest in the corpus first. A matching block must hold one of the template's first ``size - needed + 1`` words (prefix filter), so
 only places near such a word are looked at, which most texts don't have at all. Around each place, the
 words not rarer than the one found must suffice (positional filter), and only then are blocks compared
-word by word (length filter: a block has the template's length). Nothing above the threshold is missed.
+word by word (length filter: a block has the template's length). The filters lose no matching block.
 
 Fixed phrases are found as well, at every place where their words stand consecutively.
 """
