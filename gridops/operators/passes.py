@@ -6,9 +6,9 @@ and neighbour count; the rule and the bounds then keep the new active cells.
 That is one shuffle per pass and no join of the cells with themselves, so
 the plan grows by one stage per pass instead of doubling.
 
-Several passes are cut into separate jobs: ``density_filter`` checkpoints
-every few passes; ``PassRunner`` writes every pass to a folder and, when run
-again on the same folder, resumes after the last finished pass.
+Several passes run on tiles (``gridops.operators.tiles``), up to sixteen for
+one shuffle. ``PassRunner`` writes every pass to a folder and, when run again
+on the same folder, resumes after the last finished pass.
 """
 
 from __future__ import annotations
@@ -25,12 +25,13 @@ from gridops.functions.rules import RULE_COLUMNS, stays_active
 from gridops.operators.cells import active_count
 from gridops.operators.grids import Grids
 from gridops.operators.neighbours import stencil_sums
+from gridops.operators.tiles import COUNTS, HALO, PLACE, cells_to_tiles, count_cells, surroundings, tile_passes, tiles_to_cells
 from gridops.session import CHECKPOINT_DIR_CONF, can_checkpoint
 from gridops.storage import child_names, claim_folder, committed_version, new_version
 
 PASS_COLUMNS = (*BOUND_COLUMNS, *RULE_COLUMNS)
 # Part of every input digest: raise it when passes or their files change, so that old ones are not reused.
-PASS_VERSION = 2
+PASS_VERSION = 3
 
 
 def density_pass(cells: DataFrame, grids: Grids, carry: Sequence[str] = ()) -> DataFrame:
@@ -54,21 +55,22 @@ def density_pass(cells: DataFrame, grids: Grids, carry: Sequence[str] = ()) -> D
     )
 
 
-def density_filter(cells: DataFrame, grids: Grids, passes: int, checkpoint_every: int = 4) -> DataFrame:
-    """``passes`` passes of the rule from the clipped cells; the cells after the last.
-
-    Zero passes return the clipped input. With a checkpoint folder set, the
-    state is checkpointed every ``checkpoint_every`` passes to cut lineage.
-    """
+def density_filter(cells: DataFrame, grids: Grids, passes: int) -> DataFrame:
+    """``passes`` passes of the rule from the clipped cells; the cells after the last. Zero passes return the clipped input."""
     if passes < 0:
         raise ValueError("passes must be >= 0")
-    spark = cells.sparkSession
-    state = grids.clip(cells.select(*grids.keys, "r", "c"))
-    for p in range(1, passes + 1):
-        state = density_pass(state, grids)
-        if checkpoint_every and p % checkpoint_every == 0 and p < passes and can_checkpoint(spark):
-            state = state.checkpoint(eager=True)
-    return state
+    keys = list(grids.keys)
+    clipped = grids.clip(cells.select(*keys, "r", "c"))
+    if passes == 0:
+        return clipped
+    tiles = cells_to_tiles(clipped, keys)
+    for first in range(1, passes + 1, HALO):
+        last = min(first + HALO - 1, passes)
+        near = surroundings(grids.attach(tiles, PASS_COLUMNS), [*keys, *PASS_COLUMNS])
+        tiles = tile_passes(near, keys, first, last, every_state=False).where(F.col("pass_no") == last)
+        if last < passes and can_checkpoint(cells.sparkSession):
+            tiles = tiles.checkpoint()
+    return tiles_to_cells(tiles, keys)
 
 
 def pass_states(cells: DataFrame, grids: Grids, passes: int) -> list[DataFrame]:
@@ -115,9 +117,9 @@ def cell_fingerprint(cells: DataFrame, columns: Sequence[str]) -> str:
     return f"{row['n']}-{(row['h1'] or 0) & (2**64 - 1):016x}-{(row['h2'] or 0) & (2**64 - 1):016x}"
 
 
-def inputs_digest(cells: DataFrame, grids: Grids) -> str:
-    """Digest of starting cells and of every grid's bounds, rule and pass count."""
-    digest = f"v{PASS_VERSION}-" + cell_fingerprint(cells, [*grids.keys, "r", "c"])
+def inputs_digest(tiles: DataFrame, grids: Grids) -> str:
+    """Digest of starting tiles and of every grid's bounds, rule and pass count."""
+    digest = f"v{PASS_VERSION}-" + cell_fingerprint(tiles, [*grids.keys, *PLACE, "rows"])
     if grids.keys:
         params = grids.param_table([*PASS_COLUMNS, "passes"])
         return digest + "-" + cell_fingerprint(params, [*grids.keys, *PASS_COLUMNS, "passes"])
@@ -128,13 +130,14 @@ def inputs_digest(cells: DataFrame, grids: Grids) -> str:
 class PassRunner:
     """Runs the passes of many grids and keeps every finished pass in a folder.
 
-    Pass ``p`` holds the cells, after ``p`` passes, of every grid whose pass
+    Pass ``p`` holds the tiles, after ``p`` passes, of every grid whose pass
     count is at least ``p``; pass 0 holds the clipped starting cells. Rows are
-    (keys, r, c, passes, pass_no), and grids that end with a pass lie in a
-    sub-folder of their own. Each pass is one Spark write into its own
-    attempt folder; a pass counts as finished once a write committed. Running
-    again on the same folder skips finished passes, so a stopped run resumes
-    from the last one. Nothing is ever deleted.
+    (keys, tr, tc, passes, pass_no, active, born, died, rows), and those of
+    grids that end with their pass lie in a sub-folder of their own. Up to
+    ``HALO`` passes are one Spark write into an attempt folder; they count as
+    finished once a write committed. Running again on the same folder skips
+    finished passes, so a stopped run resumes from the last one. Nothing is
+    ever deleted.
 
     The folder is ``root`` when given; it records a digest of its inputs (the
     starting cells and every grid's bounds, rule and pass count) and refuses
@@ -158,27 +161,27 @@ class PassRunner:
         self._paths: dict[int, str] = {}
 
     # -- folders --------------------------------------------------------
-    def _pass_folder(self, p: int) -> str:
-        return f"{self.root}/pass-{p:05d}"
-
     def _claim(self, digest: str) -> None:
         if self.root is None:
             self.root = f"{self.base}/inputs-{hashlib.sha256(digest.encode()).hexdigest()[:24]}"
         claim_folder(self.spark, self.root, digest)
 
     def committed(self, p: int) -> str | None:
+        """The folder that holds finished pass ``p``, shared with the passes written together with it."""
         if p not in self._paths:
-            found = committed_version(self.spark, self._pass_folder(p))
-            if found is None:
-                return None
-            self._paths[p] = found
-        return self._paths[p]
-
-    def _write(self, p: int, df: DataFrame) -> str:
-        path = new_version(self.spark, self._pass_folder(p))
-        df.withColumn("finished", F.col("passes") == p).write.partitionBy("finished").parquet(path)
-        self._paths[p] = path
-        return path
+            for name in child_names(self.spark, self.root):
+                first, last = map(int, name.split("-")[1:]) if name.startswith("passes-") else (0, -1)
+                found = committed_version(self.spark, f"{self.root}/{name}") if first <= p <= last else None
+                if found:
+                    self._paths |= dict.fromkeys(range(first, last + 1), found)
+                    break
+        return self._paths.get(p)
+
+    def _write(self, first: int, last: int, df: DataFrame) -> None:
+        path = new_version(self.spark, f"{self.root}/passes-{first:05d}-{last:05d}")
+        stored = df.select(*self.keys, *PLACE, "passes", "pass_no", *COUNTS[:3], "rows", (F.col("passes") == F.col("pass_no")).alias("finished"))
+        stored.write.partitionBy("finished").parquet(path)
+        self._paths |= dict.fromkeys(range(first, last + 1), path)
 
     def _stored_grids(self) -> Grids:
         """The grid parameters, written once per run so passes read a small file."""
@@ -195,29 +198,30 @@ class PassRunner:
     def run(self, upto: int | None = None) -> PassRunner:
         """Compute every pass not yet finished, or only those up to ``upto``."""
         keys = self.keys
-        start = self.grids.attach(self.grids.clip(self.cells), ["passes"]).select(
-            *keys, "r", "c", "passes", F.lit(0).cast("int").alias("pass_no")
-        )
-        start = start.persist()
+        start = cells_to_tiles(self.grids.clip(self.cells), keys).persist()
         try:
             self._claim(inputs_digest(start, self.grids))
             if self.committed(0) is None:
-                self._write(0, start)
+                numbers = {"pass_no": F.lit(0), "active": count_cells(F.col("rows")), "born": F.lit(0), "died": F.lit(0)}
+                self._write(0, 0, self.grids.attach(start, ["passes"]).withColumns(numbers))
         finally:
             start.unpersist()
         grids = self._stored_grids()
         last = self.max_passes if upto is None else min(upto, self.max_passes)
-        for p in range(1, last + 1):
-            if self.committed(p) is not None:
-                continue
-            previous = self._scan(self.committed(p - 1), finished=[False])
-            nxt = density_pass(previous, grids, carry=["passes"])
-            self._write(p, nxt.select(*keys, "r", "c", "passes", F.lit(p).cast("int").alias("pass_no")))
+        p = 1
+        while p <= last:
+            if self.committed(p) is None:
+                end = next((q - 1 for q in range(p + 1, min(p + HALO, last + 1)) if self.committed(q)), min(p + HALO - 1, last))
+                previous = self._scan(self.committed(p - 1), finished=[False]).where((F.col("pass_no") == p - 1) & (F.col("active") > 0))
+                carry = [*keys, *PASS_COLUMNS, "passes"]
+                near = surroundings(grids.attach(previous.select(*keys, *PLACE, "passes", "rows"), PASS_COLUMNS), carry)
+                self._write(p, end, tile_passes(near, [*keys, "passes"], p, end))
+            p += 1
         return self
 
     def _schema(self) -> str:
         keys = ", ".join(f"`{k}` {self.cells.schema[k].dataType.simpleString()}" for k in self.keys)
-        return f"{keys + ', ' if keys else ''}r bigint, c bigint, passes int, pass_no int"
+        return f"{keys + ', ' if keys else ''}tr bigint, tc bigint, passes int, pass_no int, active int, born int, died int, rows array<bigint>"
 
     def _scan(self, *paths: str, finished: Sequence[bool] = (True, False)) -> DataFrame:
         """The stored rows of grids that end with their pass (``finished``), of those that go on, or of both."""
@@ -228,40 +232,40 @@ class PassRunner:
         return self.spark.read.schema(self._schema()).parquet(*folders)
 
     def read(self, p: int) -> DataFrame:
+        """The cells after pass ``p``: (keys, r, c, passes, pass_no)."""
         path = self.committed(p)
         if path is None:
             raise ValueError(f"pass {p} has not been run")
-        return self._scan(path)
+        return tiles_to_cells(self._scan(path).where(F.col("pass_no") == p), [*self.keys, "passes", "pass_no"])
 
     def _all_paths(self) -> list[str]:
         paths = [self.committed(p) for p in range(0, self.max_passes + 1)]
         if any(path is None for path in paths):
             raise ValueError("run the passes first")
-        return paths
+        return list(dict.fromkeys(paths))
 
-    def read_all(self) -> DataFrame:
-        """Every stored pass 0..max in one scan: (keys, r, c, passes, pass_no)."""
+    def tiles(self) -> DataFrame:
+        """Every stored pass 0..max in one scan: (keys, tr, tc, passes, pass_no, active, born, died, rows)."""
         return self._scan(*self._all_paths())
 
     # -- results --------------------------------------------------------
     def final_cells(self) -> DataFrame:
         """Each grid's cells after its own number of passes: (keys, r, c). Only their files are read."""
-        return self._scan(*self._all_paths(), finished=[True]).select(*self.keys, "r", "c")
+        return tiles_to_cells(self._scan(*self._all_paths(), finished=[True]), self.keys)
+
+    def _totals(self, *columns: str) -> DataFrame:
+        """(keys, pass_no, columns) for passes 1..passes of every grid: counts summed over its tiles, 0 when empty."""
+        by = [*self.keys, "pass_no"]
+        sums = self.tiles().where(F.col("pass_no") >= 1).groupBy(*by).agg(*(F.sum(c).alias(c) for c in columns))
+        return self.pass_spine().join(sums, by, "left").select(*by, *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in columns))
 
     def profile(self) -> DataFrame:
         """(keys, pass_no, active) for passes 1..passes of every grid, 0 when empty."""
-        keys = self.keys
-        counts = (
-            self.read_all()
-            .where(F.col("pass_no") >= 1)
-            .groupBy(*keys, "pass_no")
-            .agg(F.count(F.lit(1)).alias("active"))
-        )
-        return (
-            self.pass_spine()
-            .join(counts, [*keys, "pass_no"], "left")
-            .select(*keys, "pass_no", F.coalesce("active", F.lit(0)).cast("bigint").alias("active"))
-        )
+        return self._totals("active")
+
+    def changes(self) -> DataFrame:
+        """(keys, pass_no, born, died, active) for passes 1..passes of every grid."""
+        return self._totals("born", "died", "active")
 
     def pass_spine(self) -> DataFrame:
         """(keys, pass_no) for every grid and every pass 1..its passes."""
@@ -270,34 +274,3 @@ class PassRunner:
                 *self.keys, F.explode(F.when(F.col("passes") >= 1, F.sequence(F.lit(1), F.col("passes")))).alias("pass_no")
             ).where(F.col("pass_no") >= 1)
         return self.spark.range(1, self.max_passes + 1).select(F.col("id").cast("int").alias("pass_no"))
-
-    def changes(self) -> DataFrame:
-        """(keys, pass_no, born, died, active) for passes 1..passes of every grid.
-
-        Each stored pass is compared with the one before it in one aggregation
-        over all passes: the previous pass is shifted forward by one and both
-        are reduced per (cell, pass).
-        """
-        keys = self.keys
-        stored = self.read_all()
-        current = stored.where(F.col("pass_no") >= 1).select(*keys, "r", "c", "pass_no", F.lit(1).alias("now"), F.lit(0).alias("before"))
-        previous = stored.where(F.col("pass_no") < F.col("passes")).select(
-            *keys, "r", "c", (F.col("pass_no") + 1).alias("pass_no"), F.lit(0).alias("now"), F.lit(1).alias("before")
-        )
-        per_cell = current.unionByName(previous).groupBy(*keys, "r", "c", "pass_no").agg(
-            F.max("now").alias("now"), F.max("before").alias("before")
-        )
-        counts = per_cell.groupBy(*keys, "pass_no").agg(
-            F.count_if((F.col("now") == 1) & (F.col("before") == 0)).alias("born"),
-            F.count_if((F.col("now") == 0) & (F.col("before") == 1)).alias("died"),
-            F.count_if(F.col("now") == 1).alias("active"),
-        )
-        return (
-            self.pass_spine()
-            .join(counts, [*keys, "pass_no"], "left")
-            .select(
-                *keys,
-                "pass_no",
-                *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("born", "died", "active")],
-            )
-        )

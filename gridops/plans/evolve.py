@@ -15,16 +15,15 @@ from pyspark.sql import functions as F
 
 from gridops.functions.rules import RULE_COLUMNS, next_state, rule_problem
 from gridops.operators import PassRunner, reconcile, sorted_cells, state_histogram
-from gridops.operators.passes import density_pass, inputs_digest
+from gridops.operators.passes import PASS_COLUMNS, inputs_digest
+from gridops.operators.tiles import HALO, PLACE, cells_to_tiles, count_cells, lines_to_cells, surroundings, tile_lines, tile_passes
 from gridops.plans.inputs import BOARD_CTE, KEYS, BoardInputs, board_inputs, normalised
 from gridops.plans.output import table_folder
 from gridops.session import DEFAULT_BROADCAST_ROWS, join_parameters, new_run_dir, workspace
 from gridops.storage import claim_folder, replace_table, write_once
 
 CYCLE_PASSES = 50
-# Settled boards are looked for after these passes, since many settle early,
-# and then after every so many.
-CYCLE_FIRST_CHECKS = (2, 5)
+# Settled boards are looked for after every so many passes.
 CYCLE_CHECK_EVERY = 10
 
 
@@ -75,15 +74,15 @@ def evolve_changes(spark: SparkSession, data_dir: str, run_dir: str | None = Non
 def evolve_stable_cells(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Cells active at the start and after every pass of the main job: each board's stable core.
 
-    Read from the stored passes in one scan: a cell is stable when it appears
-    in all passes 0..passes of its board. Boards with 0 passes report their
+    Read from the stored passes in one scan: a cell is stable when all passes
+    0..passes of its board hold it. Boards with 0 passes report their
     starting cells.
     """
     runner = run_evolution(board_inputs(spark, data_dir), run_dir)
-    seen = runner.read_all().groupBy(*KEYS, "r", "c").agg(
-        F.count(F.lit(1)).alias("times"), F.max("passes").alias("passes")
+    seen = tile_lines(runner.tiles(), [*KEYS, "passes"]).groupBy(*KEYS, *PLACE, "i").agg(
+        F.bit_and("bits").alias("bits"), F.count(F.lit(1)).alias("times"), F.max("passes").alias("passes")
     )
-    return seen.where(F.col("times") == F.col("passes") + 1).select(*KEYS, "r", "c")
+    return lines_to_cells(seen.where(F.col("times") == F.col("passes") + 1), KEYS)
 
 
 def target_cells(inputs: BoardInputs, by_reviewer: bool = False) -> DataFrame:
@@ -135,19 +134,24 @@ def rule_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome.join(rules.select("rule_id", "ranges"), "ranges").select(*KEYS, "rule_id", "active")
 
 
+def _tile_digests(tiles: DataFrame, keep_state_of: int) -> DataFrame:
+    """(board_id, tr, tc, pass_no, active, h1, h2, rows) of tiles with cells; only one pass keeps its rows."""
+    return tiles.where("active > 0").select(
+        *KEYS, *PLACE, "pass_no", "active",
+        F.xxhash64(*PLACE, "rows").alias("h1"), F.xxhash64(F.lit("cycle"), "rows", *reversed(PLACE)).alias("h2"),
+        F.when(F.col("pass_no") == keep_state_of, F.col("rows")).alias("rows"),
+    )
+
+
 def _digests(stored: DataFrame, spine: DataFrame) -> DataFrame:
     """(board_id, pass_no, n, h1, h2): an order-free digest of each board's cell set per pass.
 
     ``spine`` lists the (board_id, pass_no) to report; a board without cells
-    in a pass gets (0, 0, 0). Two independent 64-bit hashes are xor-folded
-    over the set, so equal digests mean equal sets except with negligible
+    in a pass gets (0, 0, 0). Two independent 64-bit hashes of its tiles are
+    xor-folded, so equal digests mean equal sets except with negligible
     probability.
     """
-    digest = stored.groupBy(*KEYS, "pass_no").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.bit_xor(F.xxhash64("r", "c")).alias("h1"),
-        F.bit_xor(F.xxhash64(F.lit("cycle"), "c", "r")).alias("h2"),
-    )
+    digest = stored.groupBy(*KEYS, "pass_no").agg(F.sum("active").alias("n"), F.bit_xor("h1").alias("h1"), F.bit_xor("h2").alias("h2"))
     return spine.join(digest, [*KEYS, "pass_no"], "left").select(
         *KEYS, "pass_no", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n", "h1", "h2")]
     )
@@ -162,48 +166,45 @@ def cycle_detect(
 ) -> DataFrame:
     """When each board first repeats an earlier state, within ``passes`` passes.
 
-    Every pass is one write of the still-running boards' cells to the run
-    folder. After passes 2 and 5 and every ``check_every`` passes, the new passes are digested per
-    board in one scan; a board whose digest equals one of its earlier digests
-    has settled, records (first_repeat, period, active) and drops out of the
-    later passes, so the work shrinks as boards settle. The run stops early
-    once every board has settled. With the ``run_dir`` of a stopped run, steps
-    that it finished are read instead of repeated.
+    ``check_every`` passes (at most ``HALO``) of the still-running boards are
+    one write to the run folder. They are then digested per board; a board
+    whose digest equals one of its earlier digests has settled, records
+    (first_repeat, period, active) and drops out of the later passes, so the
+    work shrinks as boards settle. The run stops early once every board has
+    settled. With the ``run_dir`` of a stopped run, steps that it finished are
+    read instead of repeated.
     """
     inputs = board_inputs(spark, data_dir)
     grids = inputs.grids
+    start = cells_to_tiles(inputs.cells(), KEYS)
     if run_dir:
-        claim_folder(spark, run_dir, f"{inputs_digest(inputs.cells(), grids)}-{passes}-{check_every}")
+        claim_folder(spark, run_dir, f"{inputs_digest(start, grids)}-{passes}-{check_every}")
     else:
         run_dir = new_run_dir(spark, "board_cycles")
     boards = grids.key_table()
     running = boards
     running_count = boards.count()
-    state = write_once(inputs.cells().withColumn("pass_no", F.lit(0)), f"{run_dir}/pass-00000")
-    unchecked = [state]
-    digests: list[DataFrame] = []
+    start = start.withColumns({"pass_no": F.lit(0), "active": count_cells(F.col("rows"))})
+    state = write_once(_tile_digests(start, 0), f"{run_dir}/tiles-00000")
+    digests = [write_once(_digests(state, boards.withColumn("pass_no", F.lit(0))), f"{run_dir}/digest-00000")]
     settled: list[DataFrame] = []
-    checked_upto = -1
-    for p in range(1, passes + 1 if running_count else 1):
-        nxt = density_pass(state, grids).withColumn("pass_no", F.lit(p))
-        state = write_once(nxt, f"{run_dir}/pass-{p:05d}")
-        unchecked.append(state)
-        if p not in CYCLE_FIRST_CHECKS and p % check_every and p < passes:
-            continue
-        block = reduce(DataFrame.unionByName, unchecked)
-        unchecked = []
-        spine = running.select(*KEYS, F.explode(F.sequence(F.lit(checked_upto + 1), F.lit(p))).alias("pass_no"))
+    step = max(1, min(check_every, HALO))
+    for first in range(1, passes + 1 if running_count else 1, step):
+        p = min(first + step - 1, passes)
+        near = surroundings(grids.attach(state.select(*KEYS, *PLACE, "rows"), PASS_COLUMNS), [*KEYS, *PASS_COLUMNS])
+        block = write_once(_tile_digests(tile_passes(near, KEYS, first, p), p), f"{run_dir}/tiles-{p:05d}")
+        state = block.where(F.col("pass_no") == p)
+        spine = running.select(*KEYS, F.explode(F.sequence(F.lit(first), F.lit(p))).alias("pass_no"))
         digests.append(write_once(_digests(block, spine), f"{run_dir}/digest-{p:05d}"))
-        checked_upto = p
         # Boards with a repeat among earlier passes have settled, so the later of the two passes is a new one.
         later, earlier = digests[-1].alias("later"), reduce(DataFrame.unionByName, digests).alias("earlier")
         matches = later.join(earlier, [*KEYS, "n", "h1", "h2"], "inner").where(
             F.col("earlier.pass_no") < F.col("later.pass_no")
         )
-        first = matches.groupBy(*KEYS).agg(
+        first_match = matches.groupBy(*KEYS).agg(
             F.min(F.struct(F.col("later.pass_no").alias("p"), F.col("earlier.pass_no").alias("q"), F.col("n"))).alias("m")
         )
-        newly = first.select(
+        newly = first_match.select(
             *KEYS,
             F.col("m.p").cast("int").alias("first_repeat"),
             (F.col("m.p") - F.col("m.q")).cast("int").alias("period"),
@@ -216,7 +217,7 @@ def cycle_detect(
             break
         few = running_count <= DEFAULT_BROADCAST_ROWS
         state = join_parameters(state, F.broadcast(running) if few else running, KEYS, few, "left_semi")
-    last = state.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
+    last = state.groupBy(*KEYS).agg(F.sum("active").alias("n"))
     unsettled = running.join(last, KEYS, "left").select(
         *KEYS,
         F.lit(None).cast("int").alias("first_repeat"),

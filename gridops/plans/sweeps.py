@@ -1,26 +1,25 @@
 """Every cleaning rule on every board for several passes: what survives, and which rule meets the drawn masks best.
 
-All pairs of a board and a rule run together as one keyed set of cells, so a pass is one shuffle however many
-rules there are. A pair that a pass leaves unchanged has settled: it drops out of the run, and its later passes
-repeat its last counts.
+All rules start from the same tiles of board cells, which are dealt out once. A task then runs every rule on its
+tiles for up to sixteen passes and returns only counts.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridops.functions.bounds import inside_bounds
-from gridops.functions.rules import RULE_COLUMNS, next_state, rule_problem
-from gridops.operators import Grids, stencil_sums
+from gridops.functions.bounds import BOUND_COLUMNS
+from gridops.functions.rules import RULE_COLUMNS, rule_problem
+from gridops.operators import Grids
+from gridops.operators.tiles import HALO, NEVER_FILLS, PLACE, cells_to_tiles, count_cells, surroundings, tile_passes
 from gridops.plans.evolve import boards_with_targets, run_evolution, target_cells
 from gridops.plans.inputs import KEYS, board_inputs
-from gridops.session import bounded_broadcast, join_parameters, new_run_dir
+from gridops.session import bounded_broadcast, join_parameters
 
 SWEEP_PASSES = 10
-NEVER_FILLS = 9  # no cell has nine neighbours
 PAIR = [*KEYS, *RULE_COLUMNS]
 
 
@@ -38,53 +37,41 @@ def inlined_ranges(rules: DataFrame) -> Column:
 
 
 def run_rules(cells: DataFrame, grids: Grids, ranges: Column, passes: int, mask: DataFrame | None = None) -> DataFrame:
-    """(board_id, keep_lo..fill_hi, pass_no, active, changed, matched) for every board, range and pass that was run.
+    """(board_id, keep_lo..fill_hi, pass_no, active, changed, matched) for every board, range and pass with cells before or after it.
 
     ``active`` counts the cells after the pass, ``changed`` those whose state differs from before, ``matched`` the
-    active ones that ``mask`` (board_id, r, c) holds. Pairs without cells, or settled by an earlier pass, have no row.
+    active ones that ``mask`` (board_id, r, c) holds.
     """
-    spark, folder = cells.sparkSession, new_run_dir(cells.sparkSession, "rule_passes")
-    counts: list[DataFrame] = []
-    # All rules start from the same cells, so the first neighbour counts are shared.
-    touched = stencil_sums(grids.clip(cells.select(*KEYS, "r", "c")), KEYS).select("*", F.inline(ranges))
-    for p in range(1, passes + 1):
-        step = grids.attach(touched).where(inside_bounds()).withColumn("after", next_state(F.col("state"), F.col("n")))
-        step = step.where("state = 1 OR after = 1").select(*PAIR, "r", "c", "state", "after")
-        hit = F.lit(0)
-        if mask is not None:
-            step = step.join(mask.select(*KEYS, "r", "c", F.lit(1).alias("drawn")), [*KEYS, "r", "c"], "left")
-            hit = F.coalesce("drawn", F.lit(0)) * F.col("after")
-        step.select(*PAIR, "r", "c", "state", "after", hit.alias("hit")).write.parquet(f"{folder}/cells-{p:03d}")
-        step = spark.read.parquet(f"{folder}/cells-{p:03d}")
-        summed = step.groupBy(*PAIR).agg(
-            F.sum("after").alias("active"), F.count_if(F.col("state") != F.col("after")).alias("changed"), F.sum("hit").alias("matched")
-        )
-        counts.append(summed.select(*PAIR, F.lit(p).alias("pass_no"), "active", "changed", "matched").checkpoint())
-        running, small = bounded_broadcast(counts[-1].where("changed > 0 AND active > 0").select(*PAIR))
-        if p == passes or running.isEmpty():
-            break
-        left = join_parameters(step.where("after = 1").select(*PAIR, "r", "c"), running, PAIR, small, "left_semi")
-        touched = stencil_sums(left, PAIR)
+    drawn = None if mask is None else cells_to_tiles(mask, KEYS).withColumnRenamed("rows", "drawn").checkpoint()
+    tiles, counts = cells_to_tiles(cells, KEYS), []
+    for first in range(1, passes + 1, HALO):
+        last = min(first + HALO - 1, passes)
+        # The first neighbours are those of all rules; later ones are each rule's own.
+        own = [] if first == 1 else list(RULE_COLUMNS)
+        near = surroundings(grids.attach(tiles), [*KEYS, *own, *BOUND_COLUMNS])
+        if drawn is not None:
+            near = near.join(drawn, [*KEYS, *PLACE], "left")
+        if first == 1:
+            near = near.repartition(*KEYS, *PLACE).select("*", F.inline(ranges))
+        ran = tile_passes(near, PAIR, first, last, every_state=False)
+        if last < passes:
+            ran = ran.checkpoint()
+            tiles = ran.where((F.col("pass_no") == last) & (F.col("active") > 0)).select(*PAIR, *PLACE, "rows")
+        counts.append(ran.groupBy(*PAIR, "pass_no").agg(
+            F.sum("active").alias("active"), F.sum(F.col("born") + F.col("died")).alias("changed"), F.sum("matched").alias("matched")
+        ))
     return reduce(DataFrame.unionByName, counts)
 
 
-def every_pass(boards: DataFrame, ranges: Column, counts: DataFrame, passes: int) -> DataFrame:
-    """``counts`` with a row for every board, range and pass: settled pairs repeat their last counts, and change no more."""
-    spine = boards.select(*KEYS, F.inline(ranges)).select("*", F.explode(F.sequence(F.lit(1), F.lit(passes))).alias("pass_no"))
-    so_far = Window.partitionBy(*PAIR).orderBy("pass_no")
-    held = lambda c: F.coalesce(F.last(c, ignorenulls=True).over(so_far), F.lit(0)).cast("bigint").alias(c)
-    return spine.join(counts, [*PAIR, "pass_no"], "left").select(
-        *PAIR, "pass_no", held("active"), F.coalesce("changed", F.lit(0)).cast("bigint").alias("changed"), held("matched")
-    )
-
-
 def rule_sweep_passes(spark: SparkSession, data_dir: str, passes: int = SWEEP_PASSES) -> DataFrame:
-    """Active and changed cells of every valid board after each of ten passes of every valid rule."""
+    """Active and changed cells of every valid board after each of ten passes of every valid rule; 0 where a board is empty."""
     inputs = board_inputs(spark, data_dir)
     rules = usable_rules(inputs.rules)
     ranges = inlined_ranges(rules)
     counts = run_rules(inputs.cells(), inputs.grids, ranges, passes)
-    complete = every_pass(inputs.grids.key_table(), ranges, counts, passes)
+    number = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    spine = inputs.grids.key_table().select(*KEYS, F.inline(ranges)).select("*", F.explode(F.sequence(F.lit(1), F.lit(passes))).alias("pass_no"))
+    complete = spine.join(counts, [*PAIR, "pass_no"], "left").select(*PAIR, "pass_no", number("active"), number("changed"))
     return complete.join(rules, list(RULE_COLUMNS)).select(*KEYS, "rule_id", "pass_no", "active", "changed")
 
 
@@ -100,7 +87,7 @@ def rule_target_score(spark: SparkSession, data_dir: str, passes: int = SWEEP_PA
     listed, small = bounded_broadcast(boards)
     mask = target_cells(inputs).checkpoint()
     counts = run_rules(join_parameters(inputs.cells(), listed, KEYS, small, "left_semi"), inputs.grids, ranges, passes, mask)
-    sums = every_pass(boards, ranges, counts, passes).groupBy(*RULE_COLUMNS, "pass_no").agg(F.sum("active").alias("active"), F.sum("matched").alias("matched"))
+    sums = counts.groupBy(*RULE_COLUMNS, "pass_no").agg(F.sum("active").alias("active"), F.sum("matched").alias("matched"))
     spine = rules.select("*", F.explode(F.sequence(F.lit(1), F.lit(passes))).alias("pass_no"))
     number = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
     scored = spine.join(sums, [*RULE_COLUMNS, "pass_no"], "left").select(
@@ -121,9 +108,10 @@ def target_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = board_inputs(spark, data_dir)
     boards = boards_with_targets(inputs)
     mask = target_cells(inputs).checkpoint()
-    stored = run_evolution(inputs).read_all()
-    compared = stored.join(mask.withColumn("drawn", F.lit(1)), [*KEYS, "r", "c"], "left").groupBy(*KEYS, "pass_no").agg(
-        F.count(F.lit(1)).alias("active"), F.count("drawn").alias("matched")
+    drawn = cells_to_tiles(mask, KEYS).withColumnRenamed("rows", "drawn")
+    both = F.coalesce(count_cells(F.zip_with("rows", "drawn", lambda a, b: a.bitwiseAND(b))), F.lit(0))
+    compared = run_evolution(inputs).tiles().join(drawn, [*KEYS, *PLACE], "left").groupBy(*KEYS, "pass_no").agg(
+        F.sum("active").alias("active"), F.sum(both).alias("matched")
     )
     steps = inputs.grids.param_table(["passes"]).join(boards, KEYS, "left_semi")
     expected = mask.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("expected"))

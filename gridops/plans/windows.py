@@ -9,6 +9,7 @@ from gridops.functions.bounds import area_of
 from gridops.functions.patterns import inactive_run
 from gridops.operators import cells_in_windows, neighbour_pairs, window_extents, window_rows
 from gridops.operators.rows import occupied_row_strings
+from gridops.operators.tiles import PLACE, TILE, tile_of
 from gridops.plans.evolve import EVOLVE_CTE, run_evolution
 from gridops.plans.inputs import BOARD_CTE, KEYS, board_inputs
 
@@ -67,19 +68,33 @@ def window_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def window_tiles(extents: DataFrame) -> DataFrame:
+    """(window_id, board_id, tr, tc, top, height, columns): the part of every tile that a window covers.
+
+    ``top`` and ``height`` give its rows within the tile, ``columns`` has a bit for each of its columns.
+    """
+    covered = lambda low, high: F.explode(F.sequence(tile_of(low), tile_of(high)))
+    tiles = extents.where("r_from <= r_to AND c_from <= c_to").withColumn("tr", covered("r_from", "r_to")).withColumn("tc", covered("c_from", "c_to"))
+    begin = lambda low, tile: F.when(tile_of(low) == F.col(tile), F.col(low).bitwiseAND(TILE - 1)).otherwise(0).cast("int")
+    end = lambda high, tile: F.when(tile_of(high) == F.col(tile), F.col(high).bitwiseAND(TILE - 1)).otherwise(TILE - 1).cast("int")
+    parts = tiles.select(ID, *KEYS, *PLACE, begin("r_from", "tr").alias("top"), end("r_to", "tr").alias("bottom"), begin("c_from", "tc").alias("left"), end("c_to", "tc").alias("right"))
+    return parts.select(ID, *KEYS, *PLACE, "top", (F.col("bottom") - F.col("top") + 1).alias("height"), F.expr("shiftleft(shiftrightunsigned(-1L, 63 - (right - left)), left)").alias("columns"))
+
+
 def window_profile(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Per window and pass of the main job: active cells inside the window.
 
     The whole board is evolved (cells outside the window still act as
     neighbours); only the count is cut to the window. The stored passes are
-    read in one scan and band-joined to the window rows.
+    read in one scan and joined, tile by tile, to the windows that touch them.
     """
     inputs = board_inputs(spark, data_dir)
     runner = run_evolution(inputs, run_dir)
     extents = _extents(inputs)
-    rows = window_rows(extents, ID)
-    stored = runner.read_all().where(F.col("pass_no") >= 1).select(*KEYS, "r", "c", "pass_no")
-    counts = cells_in_windows(stored, rows, KEYS, ID).groupBy(ID, "pass_no").agg(F.count(F.lit(1)).alias("active"))
+    stored = runner.tiles().where((F.col("pass_no") >= 1) & (F.col("active") > 0)).select(*KEYS, *PLACE, "pass_no", "rows")
+    counts = stored.join(window_tiles(extents), [*KEYS, *PLACE]).groupBy(ID, "pass_no").agg(
+        F.sum(F.aggregate(F.slice("rows", F.col("top") + 1, F.col("height")), F.lit(0), lambda n, bits: n + F.bit_count(bits.bitwiseAND(F.col("columns"))))).alias("active")
+    )
     spine = inputs.grids.attach(extents.select(ID, *KEYS), ["passes"]).select(
         ID, *KEYS, F.explode(F.when(F.col("passes") >= 1, F.sequence(F.lit(1), F.col("passes")))).alias("pass_no")
     ).where(F.col("pass_no") >= 1)
