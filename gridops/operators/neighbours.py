@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gridops.functions.rules import branch_label, next_state
 from gridops.functions.stencil import neighbour_offsets, stencil_offsets
 from gridops.operators.grids import Grids
+from gridops.operators.tiles import cells_to_tiles, tile_neighbour_counts
 
 
 def neighbour_pairs(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -38,14 +39,10 @@ def neighbour_counts(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """For every coordinate adjacent to a cell: (keys, r, c, n), n in 1..8.
 
     The coordinate's own state does not count, coordinates with no adjacent
-    cell are absent, and nothing is clipped. Partial aggregation merges the
-    eight rows per cell before the shuffle.
+    cell are absent, and nothing is clipped. The cells are counted in tiles,
+    so no task holds a table of all coordinates.
     """
-    keys = list(keys)
-    pairs = neighbour_pairs(cells, keys)
-    return pairs.groupBy(*keys, F.col("nr").alias("r"), F.col("nc").alias("c")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n")
-    )
+    return tile_neighbour_counts(cells_to_tiles(cells, keys), list(keys))
 
 
 def stencil_sums(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -75,15 +75,52 @@ def count_cells(rows: Column) -> Column:
 # Passes
 
 
+def _sent(tiles: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """Every tile for itself and the eight around it: ``tr``, ``tc`` name the receiver, ``dr``, ``dc`` where the sender lies from there."""
+    steps = F.array(*(F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc")) for dr in (-1, 0, 1) for dc in (-1, 0, 1)))
+    return tiles.select(*carry, *PLACE, "rows", F.inline(steps)).withColumns({"tr": F.col("tr") - F.col("dr"), "tc": F.col("tc") - F.col("dc")})
+
+
+def _received(sent: DataFrame, carry: Sequence[str]) -> DataFrame:
+    return sent.groupBy(*carry, *PLACE).agg(F.collect_list(F.struct("dr", "dc", "rows")).alias("near"))
+
+
 def surroundings(tiles: DataFrame, carry: Sequence[str]) -> DataFrame:
     """(carry, tr, tc, near): every tile that cells can reach, with all tiles around it that hold some.
 
     ``carry`` names the keys and what is fixed for each grid; its bounds must be among it. Tiles outside them are left out.
     """
-    steps = F.array(*(F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc")) for dr in (-1, 0, 1) for dc in (-1, 0, 1)))
-    sent = tiles.select(*carry, *PLACE, "rows", F.inline(steps)).withColumns({"tr": F.col("tr") - F.col("dr"), "tc": F.col("tc") - F.col("dc")})
     inside = F.col("tr").between(tile_of("r_min"), tile_of("r_max")) & F.col("tc").between(tile_of("c_min"), tile_of("c_max"))
-    return sent.where(inside).groupBy(*carry, *PLACE).agg(F.collect_list(F.struct("dr", "dc", "rows")).alias("near"))
+    return _received(_sent(tiles, carry).where(inside), carry)
+
+
+def tile_neighbour_counts(tiles: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """(keys, r, c, n) for every coordinate next to a cell, without any bounds."""
+    kept = [*keys, *PLACE]
+    # A neighbour needs a tile only if a cell lies in the row, column or corner that faces it.
+    facing_row = F.when(F.col("dr") == 1, F.col("rows")[0]).when(F.col("dr") == -1, F.col("rows")[TILE - 1])
+    facing_row = facing_row.otherwise(F.aggregate("rows", F.lit(0).cast("bigint"), lambda found, bits: found.bitwiseOR(bits)))
+    facing_column = F.expr("CASE dc WHEN 1 THEN 1L WHEN -1 THEN shiftleft(1L, 63) ELSE -1L END")
+    near = _received(_sent(tiles, keys).where(facing_row.bitwiseAND(facing_column) != 0), keys)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, TILES_AT_ONCE):
+                part = batch.slice(at, TILES_AT_ONCE)
+                n = neighbour_sums(_joined_tiles(part.column("near")))[:, HALO:-HALO, HALO:-HALO].reshape(part.num_rows, -1)
+                tile, place = np.nonzero(n)
+                ends = np.concatenate([[0], np.cumsum(np.bincount(tile, minlength=part.num_rows))])
+                found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(place * 16 + n[tile, place], pa.int32()))
+                yield pa.RecordBatch.from_arrays([*part.select(kept).columns, found], [*kept, "found"])
+
+    schema = T.StructType([*(near.schema[c] for c in kept), T.StructField("found", T.ArrayType(T.IntegerType()))])
+    found = near.mapInArrow(run, schema).select(*kept, F.explode("found").alias("x"))
+    return found.select(
+        *keys,
+        (F.shiftleft("tr", 6) + F.shiftright("x", 10)).alias("r"),
+        (F.shiftleft("tc", 6) + F.shiftright("x", 4).bitwiseAND(TILE - 1)).alias("c"),
+        F.col("x").bitwiseAND(15).cast("bigint").alias("n"),
+    )
 
 
 def tile_passes(near: DataFrame, carry: Sequence[str], first: int, last: int, every_state: bool = True) -> DataFrame:
