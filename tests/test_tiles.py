@@ -9,7 +9,7 @@ import brute
 from comparisons import data_root
 
 from gridops.functions import Bounds, Rule
-from gridops.operators import Grids, PassRunner, density_filter, neighbour_counts
+from gridops.operators import Grids, PassRunner, density_filter, edge_blocked, neighbour_counts
 from gridops.plans import evolve, sweeps, windows
 from gridops.plans.inputs import board_inputs
 
@@ -73,3 +73,10 @@ def test_windows_are_cut_into_tiles(spark):
     parts = {(r["tr"], r["tc"]): (r["top"], r["height"], r["columns"] % 2**64) for r in windows.window_tiles(extents).collect()}
     left = {(0, -1): (60, 4, 7 << 61), (1, -1): (0, 64, 7 << 61), (2, -1): (0, 3, 7 << 61)}
     assert parts == left | {(tr, 0): (top, height, 1) for (tr, _), (top, height, _) in left.items()}
+
+
+def test_blocked_growth_is_counted_in_tiles(spark):
+    row = _frame(spark, {(BOUNDS[0], c) for c in (126, 127, 128, 129)})
+    blocked = edge_blocked(row, Grids.single(spark, Bounds(*BOUNDS), REFERENCE))
+    assert sorted(map(tuple, blocked.collect())) == [(BOUNDS[0] - 1, 127, 3), (BOUNDS[0] - 1, 128, 3)]
+    assert "count(1)" not in blocked._jdf.queryExecution().executedPlan().toString()
