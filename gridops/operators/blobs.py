@@ -1,73 +1,131 @@
 """Blobs: groups of cells that hang together, diagonals included, and their shapes.
 
-Cells are first joined into horizontal runs, which a window over each grid row finds. Touching runs of
-neighbouring rows are the links of a graph whose connected components are the blobs, so a long line of
-cells is one node, and a winding one takes few rounds. Links come from one aggregation for each
-coordinate: the runs above a cell are at most two, the smallest and the largest one.
+Cells are first grouped within tiles of 64 x 64 cells, where a task handles some hundred tiles at a time. Only
+groups that touch across the edge of a tile are the nodes of a graph, whose connected components join them. So the
+graph follows the cells along the edges, not all cells, and a winding line inside a tile is one node.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridops.operators.components import connected_components
 from gridops.operators.rows import occupied_row_strings
+from gridops.operators.tiles import PLACE, TILE, TILES_AT_ONCE, cells_to_tiles, unpacked
 from gridops.session import new_run_dir
 
+# Half of the eight neighbours: each pair of touching cells is met once.
+ONWARD = ((0, 1), (1, -1), (1, 0), (1, 1))
 
-def _numbered_runs(cells: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys, r, c, run_c, run) for every cell: the first column of its run of adjacent cells, and a number for the run."""
-    by_row = Window.partitionBy(*keys, "r").orderBy("c")
-    begins = F.coalesce(F.lag("c").over(by_row) < F.col("c") - 1, F.lit(True))
-    numbered = cells.select(*keys, "r", "c", F.monotonically_increasing_id().alias("id"))
-    start = F.when(begins, F.struct(F.col("c").alias("run_c"), F.col("id").alias("run")))
-    return numbered.select(*keys, "r", "c", start.alias("start")).select(
-        *keys, "r", "c", F.last("start", ignorenulls=True).over(by_row).alias("start")
-    ).select(*keys, "r", "c", "start.*")
 
+def _smallest_reachable(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``nodes`` numbers the smallest one that the links ``a``-``b`` lead to."""
+    root = np.arange(nodes)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, up := root[root]):
+            root = up
+        a, b = root[a], root[b]
+        a, b = a[a != b], b[a != b]
+    return root
 
-def _links(runs: DataFrame, keys: list[str]) -> DataFrame:
-    """(a, b): the numbers of runs in neighbouring rows that touch."""
-    own = runs.select(*keys, "r", "c", F.col("run").alias("own"), F.lit(None).cast("bigint").alias("above"))
-    columns = F.explode(F.array(*(F.col("c") + d for d in (-1, 0, 1))))
-    below = runs.select(*keys, (F.col("r") + 1).alias("r"), columns.alias("c"), F.lit(None).cast("bigint").alias("own"), F.col("run").alias("above"))
-    touching = own.unionByName(below).groupBy(*keys, "r", "c").agg(F.max("own").alias("a"), F.min("above").alias("first"), F.max("above").alias("last"))
-    pairs = touching.where(F.col("a").isNotNull() & F.col("first").isNotNull())
-    return pairs.select("a", F.explode(F.array("first", "last")).alias("b")).distinct()
 
+def _tile_groups(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The groups of touching cells within each of some tiles: (tile, begin, places).
 
-def blob_runs(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """(keys, r, c_from, c_to, blob_r, blob_c): every run of cells with the first cell of its blob.
+    ``places`` lists the cells group by group, each group in row-major order; ``begin`` has where each group starts.
+    """
+    at = np.flatnonzero(cells)
+    number = np.full((len(cells), TILE + 1, TILE + 2), -1)  # one empty row below, one empty column on each side
+    number[:, :TILE, 1:-1][cells > 0] = np.arange(len(at))
+    near = [number[:, dr : TILE + dr, 1 + dc : 1 + dc + TILE][cells > 0] for dr, dc in ONWARD]
+    links = [(np.flatnonzero(other >= 0), other[other >= 0]) for other in near]
+    root = _smallest_reachable(len(at), *(np.concatenate(x) for x in zip(*links)))
+    order = np.argsort(root, kind="stable")
+    begin = np.flatnonzero(np.diff(root[order], prepend=-1))
+    return at[order[begin]] // TILE**2, begin, at[order] % TILE**2
+
+
+def blob_parts(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """(keys, tr, tc, places): the groups of touching cells within each tile.
 
-    A blob is named by its first cell in row-major order. Cells that touch at a corner belong together.
+    ``places`` has a number for each cell, 64 times its row within the tile plus its column, in ascending order.
     """
-    keys, spark = list(keys), cells.sparkSession
-    folder = new_run_dir(spark, "blobs")
-    _numbered_runs(cells, keys).write.parquet(f"{folder}/cells")  # written, so that a run keeps its number
-    runs = spark.read.parquet(f"{folder}/cells")
-    spans = runs.groupBy("run").agg(*(F.first(k).alias(k) for k in [*keys, "r"]), F.min("c").alias("c_from"), F.max("c").alias("c_to"))
-    roots = connected_components(_links(runs, keys)).withColumnRenamed("node", "run")
-    # A run without links is a blob of its own.
-    labelled = spans.join(roots, "run", "left").withColumn("root", F.coalesce("root", "run"))
-    labelled.write.parquet(f"{folder}/runs")
-    labelled = spark.read.parquet(f"{folder}/runs")
-    first = labelled.groupBy("root").agg(F.min(F.struct(F.col("r").alias("blob_r"), F.col("c_from").alias("blob_c"))).alias("first"))
-    return labelled.join(first, "root").select(*keys, "r", "c_from", "c_to", "first.*")
+    kept = [*keys, *PLACE]
+    tiles = cells_to_tiles(cells, keys)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, TILES_AT_ONCE):
+                some = batch.slice(first, TILES_AT_ONCE)
+                tile, begin, places = _tile_groups(unpacked(some.column("rows")))
+                lists = pa.ListArray.from_arrays(pa.array(np.append(begin, len(places)), pa.int32()), pa.array(places, pa.int32()))
+                yield pa.RecordBatch.from_arrays([*some.select(kept).take(pa.array(tile)).columns, lists], [*kept, "places"])
+
+    return tiles.mapInArrow(run, T.StructType([*(tiles.schema[c] for c in kept), T.StructField("places", T.ArrayType(T.IntegerType()))]))
+
+
+def _coordinates(place) -> list:
+    """``r`` and ``c`` of a place in a tile."""
+    return [(F.shiftleft("tr", 6) + F.shiftright(place, 6)).alias("r"), (F.shiftleft("tc", 6) + F.col(place).bitwiseAND(TILE - 1)).alias("c")]
+
+
+def _links(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """(a, b): the numbers of parts in different tiles that touch."""
+    i, j = F.shiftright("place", 6), F.col("place").bitwiseAND(TILE - 1)
+    edge = parts.select(*keys, *PLACE, "part", F.explode("places").alias("place")).where(i.isin(0, TILE - 1) | j.isin(0, TILE - 1))
+    edge = edge.select(*keys, *_coordinates("place"), i.alias("i"), j.alias("j"), "part")
+    nothing = F.lit(None).cast("bigint")
+    own = edge.select(*keys, "r", "c", F.col("part").alias("own"), nothing.alias("other"))
+    steps = F.inline(F.array(*(F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc")) for dr, dc in ONWARD)))
+    leaves = (F.col("i") + F.col("dr") == TILE) | ~(F.col("j") + F.col("dc")).between(0, TILE - 1)
+    reached = edge.select("*", steps).where(leaves).select(
+        *keys, (F.col("r") + F.col("dr")).alias("r"), (F.col("c") + F.col("dc")).alias("c"), nothing.alias("own"), F.col("part").alias("other")
+    )
+    # A cell is reached from four others at most.
+    touching = own.unionByName(reached).groupBy(*keys, "r", "c").agg(F.max("own").alias("a"), F.collect_set("other").alias("others"))
+    return touching.where(F.col("a").isNotNull()).select("a", F.explode("others").alias("b")).distinct()
+
+
+def _joined_parts(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, tr, tc, places, blob): the groups within tiles; those of one blob share its number."""
+    folder = new_run_dir(cells.sparkSession, "blobs")
+    # Written, so that a part keeps its number.
+    blob_parts(cells, keys).withColumn("part", F.monotonically_increasing_id()).write.parquet(f"{folder}/parts")
+    parts = cells.sparkSession.read.parquet(f"{folder}/parts")
+    roots = connected_components(_links(parts, keys)).withColumnRenamed("node", "part")
+    # A part without links is a blob of its own.
+    return parts.join(roots, "part", "left").select(*keys, *PLACE, "places", F.coalesce("root", "part").alias("blob"))
+
+
+def _sized(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """(blob, keys, r, c, cells): each blob's first cell in row-major order and its number of cells."""
+    first = parts.select("blob", *keys, F.size("places").alias("n"), F.col("places")[0].alias("place"), *PLACE)
+    # The first cell of a part is the first in its tile's rows, so the smallest of them is the first of the blob.
+    found = first.groupBy("blob", *keys).agg(F.min(F.struct(*_coordinates("place"))).alias("first"), F.sum("n").cast("bigint").alias("cells"))
+    return found.select("blob", *keys, "first.*", "cells")
 
 
 def blob_sizes(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """(keys, r, c, cells): every blob by its first cell in row-major order, with its number of cells."""
     keys = list(keys)
-    sizes = blob_runs(cells, keys).groupBy(*keys, "blob_r", "blob_c").agg(F.sum(F.col("c_to") - F.col("c_from") + 1).alias("cells"))
-    return sizes.select(*keys, F.col("blob_r").alias("r"), F.col("blob_c").alias("c"), F.col("cells").cast("bigint"))
+    return _sized(_joined_parts(cells, keys), keys).drop("blob")
 
 
 def blob_cells(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """(keys, r, c, blob_r, blob_c): every cell with the first cell of its blob."""
-    return blob_runs(cells, keys).select(*keys, "r", F.explode(F.sequence("c_from", "c_to")).alias("c"), "blob_r", "blob_c")
+    keys = list(keys)
+    parts = _joined_parts(cells, keys)
+    names = _sized(parts, keys).select("blob", F.col("r").alias("blob_r"), F.col("c").alias("blob_c"))
+    return parts.join(names, "blob").select(*keys, *PLACE, F.explode("places").alias("place"), "blob_r", "blob_c").select(
+        *keys, *_coordinates("place"), "blob_r", "blob_c"
+    )
 
 
 def blob_shapes(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

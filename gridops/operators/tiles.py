@@ -154,7 +154,7 @@ def _joined_tiles(near: pa.ListArray) -> np.ndarray:
     parts = {-1: (slice(0, HALO), slice(TILE - HALO, TILE)), 0: (slice(HALO, HALO + TILE), slice(0, TILE)), 1: (slice(HALO + TILE, SIDE), slice(0, HALO))}
     owner = np.repeat(np.arange(len(near)), pc.list_value_length(near).to_numpy())
     dr, dc, rows = near.flatten().flatten()
-    cells = np.unpackbits(_bits(rows).view(np.uint8).reshape(-1, TILE, 8), axis=2, bitorder="little")
+    cells = unpacked(rows)
     joined = np.zeros((len(near), SIDE, SIDE), np.uint8)
     for y, (to_r, from_r) in parts.items():
         for x, (to_c, from_c) in parts.items():
@@ -167,6 +167,11 @@ def _bits(rows: pa.ListArray) -> np.ndarray:
     return rows.flatten().to_numpy().reshape(-1, TILE)
 
 
+def unpacked(rows: pa.ListArray) -> np.ndarray:
+    """Tiles with one byte a cell, from their rows."""
+    return np.unpackbits(_bits(rows).view(np.uint8).reshape(-1, TILE, 8), axis=2, bitorder="little")
+
+
 def _within(low: np.ndarray, high: np.ndarray, tile: np.ndarray) -> np.ndarray:
     """Which of a tile's ``SIDE`` rows or columns lie from ``low`` to ``high``; far bounds are drawn near, so nothing overflows."""
     local = lambda bound: (np.clip((bound >> 6) - tile, -2, 2) * TILE + (bound & (TILE - 1)))[:, None]

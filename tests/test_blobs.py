@@ -9,6 +9,7 @@ import pytest
 from brute import OFFSETS
 from comparisons import data_root
 
+from gridops.operators import blobs as operators
 from gridops.operators.blobs import blob_shapes, blob_sizes
 from gridops.operators.components import connected_components
 from gridops.plans import blobs, boards
@@ -64,6 +65,16 @@ def test_blobs_and_shapes_equal_a_flood_fill(spark):
     assert sorted(map(tuple, blob_shapes(_frame(spark, cells), ["k"]).collect())) == shapes
 
 
+def test_only_groups_at_the_edge_of_a_tile_are_linked(spark, monkeypatch):
+    links = []
+    monkeypatch.setattr(operators, "connected_components", lambda edges: links.append(edges.count()) or connected_components(edges))
+    rng = random.Random(5)
+    cells = {(1, rng.randint(-100, 100), rng.randint(-100, 100)) for _ in range(12_000)} | {(2, r, c) for r in range(1, 63) for c in range(1, 63)}
+    assert sorted(map(tuple, blob_sizes(_frame(spark, cells), ["k"]).collect())) == sorted((*min(g), len(g)) for g in flood(cells))
+    along_edges = sum(k == 1 and (r % 64 in (0, 63) or c % 64 in (0, 63)) for k, r, c in cells)
+    assert 0 < links[0] < along_edges
+
+
 def test_blobs_without_keys_or_cells(spark):
     one = _frame(spark, {(1, 0, 0), (1, 1, 1), (1, 5, 5)}).drop("k")
     assert sorted(map(tuple, blob_sizes(one).collect())) == [(0, 0, 2), (5, 5, 1)]
