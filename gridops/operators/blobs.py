@@ -8,20 +8,22 @@ graph follows the cells along the edges, not all cells, and a winding line insid
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridops.operators.components import connected_components
-from gridops.operators.rows import occupied_row_strings
 from gridops.operators.tiles import PLACE, TILE, TILES_AT_ONCE, cells_to_tiles, unpacked
 from gridops.session import new_run_dir
 
 # Half of the eight neighbours: each pair of touching cells is met once.
 ONWARD = ((0, 1), (1, -1), (1, 0), (1, 1))
+TEXT_AT_ONCE = 1 << 24  # characters of drawings that a task holds at a time, or one larger drawing
 
 
 def _smallest_reachable(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -128,25 +130,63 @@ def blob_cells(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _texts(begin: np.ndarray, y: np.ndarray, x: np.ndarray, height: np.ndarray, width: np.ndarray) -> pa.Array:
+    """For each blob the smallest of its eight drawings; ``begin`` has where its cells start in ``y`` and ``x``."""
+    owner = np.repeat(np.arange(len(begin)), np.diff(begin, append=len(y)))
+    best = None
+    for down, across, rows, columns in ((y, x, height, width), (x, y, width, height)):
+        ends = np.cumsum(rows * (columns + 1) - 1)
+        start = np.append(0, ends[:-1])
+        empty = np.full(ends[-1], ord("."), np.uint8)
+        line = np.repeat(np.arange(len(rows)), rows - 1)  # one for each '/', which ends every row but the last
+        nth = np.arange(1, len(line) + 1) - np.repeat(np.cumsum(rows - 1) - (rows - 1), rows - 1)
+        empty[start[line] + nth * (columns[line] + 1) - 1] = ord("/")
+        for i in (down, rows[owner] - 1 - down):
+            for j in (across, columns[owner] - 1 - across):
+                text = empty.copy()
+                text[start[owner] + i * (columns[owner] + 1) + j] = ord("X")
+                drawn = pa.StringArray.from_buffers(len(rows), pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(text))
+                best = drawn if best is None else pc.min_element_wise(best, drawn)
+    return best
+
+
+def _drawn(parts: pa.ListArray) -> Iterator[tuple[int, int, list]]:
+    """Some blobs at a time, from the parts of each: (first, last, columns r, c, cells and shape)."""
+    tr, tc, places = parts.flatten().flatten()
+    sizes = pc.list_value_length(places).to_numpy()
+    place = places.flatten().to_numpy()
+    r, c = (np.repeat(tr.to_numpy(), sizes) << 6) + (place >> 6), (np.repeat(tc.to_numpy(), sizes) << 6) + (place & (TILE - 1))
+    part = np.append(0, np.cumsum(pc.list_value_length(parts).to_numpy()))
+    bounds = np.append(0, np.cumsum(sizes))[part]
+    begin, cells = bounds[:-1], np.diff(bounds)
+    top, left = np.minimum.reduceat(r, begin), np.minimum.reduceat(c, begin)
+    height, width = np.maximum.reduceat(r, begin) - top + 1, np.maximum.reduceat(c, begin) - left + 1
+    y, x = r - np.repeat(top, cells), c - np.repeat(left, cells)
+    first = left + np.minimum.reduceat(np.where(y == 0, x, np.repeat(width, cells)), begin)
+    turn = np.cumsum(height * (width + 1)) // TEXT_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(turn)) + 1), len(begin)]
+    for a, b in pairwise(cuts):
+        own = slice(bounds[a], bounds[b])
+        shape = _texts(begin[a:b] - bounds[a], y[own], x[own], height[a:b], width[a:b])
+        yield a, b, [*map(pa.array, (top[a:b], first[a:b], cells[a:b])), shape]
+
+
 def blob_shapes(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """(keys, r, c, cells, shape): every blob drawn in the one way that all its rotations and mirror images share.
 
     A drawing has the rows of the blob's smallest enclosing rectangle, 'X' for its cells and '.' for all else, joined
-    by '/'. Of the eight drawings the smallest text is taken. Two of them, the blob as it lies and with rows and
-    columns exchanged, are built from its cells; reading their rows, or the whole text, backwards gives the others.
+    by '/'. Of the eight drawings the smallest text is taken. A task draws many blobs at a time, straight from their
+    parts, so cells are never rows of their own.
     """
-    blob = [*keys, "blob_r", "blob_c"]
-    placed = blob_cells(cells, keys)
-    lying = placed.select(*blob, F.lit(False).alias("turned"), "r", "c")
-    turned = placed.select(*blob, F.lit(True).alias("turned"), F.col("c").alias("r"), F.col("r").alias("c"))
-    both = lying.unionByName(turned)
-    sides = both.groupBy(*blob, "turned").agg(F.min("c").alias("first"), F.max("c").alias("last"))
-    rows = occupied_row_strings(both.join(sides, [*blob, "turned"]), [*blob, "turned", "r"], "first", "last")
-    drawn = rows.groupBy(*blob, "turned").agg(F.array_sort(F.collect_list(F.struct("r", "pattern")))["pattern"].alias("rows"))
-    text = F.array_join("rows", "/")
-    mirrored = F.array_join(F.transform("rows", F.reverse), "/")
-    smallest = F.least(text, F.reverse(text), mirrored, F.reverse(mirrored))
-    marks = F.length(F.replace(F.replace(text, F.lit(".")), F.lit("/")))
-    return drawn.groupBy(*blob).agg(F.min(smallest).alias("shape"), F.max(marks).cast("bigint").alias("cells")).select(
-        *keys, F.col("blob_r").alias("r"), F.col("blob_c").alias("c"), "cells", "shape"
-    )
+    keys = list(keys)
+    whole = _joined_parts(cells, keys).groupBy(*keys, "blob").agg(F.collect_list(F.struct(*PLACE, "places")).alias("parts"))
+    numbers = [T.StructField(name, T.LongType()) for name in ("r", "c", "cells")]
+    schema = T.StructType([*(whole.schema[k] for k in keys), *numbers, T.StructField("shape", T.StringType())])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                for a, b, columns in _drawn(batch.column("parts")):
+                    yield pa.RecordBatch.from_arrays([*batch.select(keys).slice(a, b - a).columns, *columns], schema.names)
+
+    return whole.mapInArrow(run, schema)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from brute import OFFSETS
 from comparisons import data_root
 
 from gridops.operators import blobs as operators
-from gridops.operators.blobs import blob_shapes, blob_sizes
+from gridops.operators.blobs import blob_cells, blob_shapes, blob_sizes
 from gridops.operators.components import connected_components
 from gridops.plans import blobs, boards
 from gridops.plans.marks import board_cells
@@ -63,6 +64,26 @@ def test_blobs_and_shapes_equal_a_flood_fill(spark):
     assert expected[-1][:3] == (7, 0, 0) and expected[-1][3] == len(snake(41, 12))
     shapes = sorted((*min(g), len(g), drawing(g)) for g in groups)
     assert sorted(map(tuple, blob_shapes(_frame(spark, cells), ["k"]).collect())) == shapes
+    first = sorted((*cell, *min(g)[1:]) for g in groups for cell in g)
+    assert sorted(map(tuple, blob_cells(_frame(spark, cells), ["k"]).collect())) == first
+
+
+def test_shapes_are_drawn_without_a_row_for_each_cell(spark):
+    plan = blob_shapes(_frame(spark, snake(9, 70)), ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "Window" not in plan
+
+
+def test_shapes_are_drawn_some_at_a_time(monkeypatch):
+    # A line across the corner where four tiles meet, one cell, and a hook far from the origin.
+    blobs = [[(0, 0, [4031, 4095]), (1, 1, [0])], [(0, 0, [5])], [(-3, 2**40, [0, 1, 64, 128])]]
+    part = pa.struct([("tr", pa.int64()), ("tc", pa.int64()), ("places", pa.list_(pa.int32()))])
+    parts = pa.array(blobs, pa.list_(part))
+    groups = [{(0, 64 * tr + p // 64, 64 * tc + p % 64) for tr, tc, places in blob for p in places} for blob in blobs]
+    expected = [(*min(g)[1:], len(g), drawing(g)) for g in groups]
+    for at_once, turns in ((operators.TEXT_AT_ONCE, 1), (1, 3)):
+        monkeypatch.setattr(operators, "TEXT_AT_ONCE", at_once)
+        drawn = [list(zip(*(c.to_pylist() for c in columns))) for _, _, columns in operators._drawn(parts)]
+        assert len(drawn) == turns and sum(drawn, []) == expected
 
 
 def test_only_groups_at_the_edge_of_a_tile_are_linked(spark, monkeypatch):
